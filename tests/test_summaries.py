@@ -1,0 +1,24 @@
+from oracle import assert_same
+
+from erario.plans import summaries
+from erario.schema import ENTITY_SUMMARY_COLUMNS, SECTOR_SUMMARY_COLUMNS
+
+
+def test_sector_summary_matches_reference_sql(spark, sf001):
+    df = summaries.sector_summary(spark, sf001)
+    assert_same(df, sf001, summaries.SECTOR_SUMMARY_SQL, SECTOR_SUMMARY_COLUMNS)
+
+
+def test_sector_summary_on_odd_rows(spark, odd_dir):
+    df = summaries.sector_summary(spark, odd_dir)
+    assert_same(df, odd_dir, summaries.SECTOR_SUMMARY_SQL)
+
+
+def test_entity_summary_matches_reference_sql(spark, sf001):
+    df = summaries.entity_summary(spark, sf001)
+    assert_same(df, sf001, summaries.ENTITY_SUMMARY_SQL, ENTITY_SUMMARY_COLUMNS)
+
+
+def test_entity_summary_on_odd_rows(spark, odd_dir):
+    df = summaries.entity_summary(spark, odd_dir)
+    assert_same(df, odd_dir, summaries.ENTITY_SUMMARY_SQL)
