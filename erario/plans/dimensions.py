@@ -131,3 +131,67 @@ def key_from_label_at(spark: SparkSession, root: str) -> DataFrame:
 
 def amount_lenient_at(spark: SparkSession, root: str) -> DataFrame:
     return lenient_amounts(Tables(spark, root).inversiones())
+
+
+# Reference SQL (DuckDB dialect).
+_MONTHS_SQL = """CASE mes_eje WHEN 1 THEN 'Ene' WHEN 2 THEN 'Feb' WHEN 3 THEN 'Mar' WHEN 4 THEN 'Abr'
+    WHEN 5 THEN 'May' WHEN 6 THEN 'Jun' WHEN 7 THEN 'Jul' WHEN 8 THEN 'Ago' WHEN 9 THEN 'Set'
+    WHEN 10 THEN 'Oct' WHEN 11 THEN 'Nov' WHEN 12 THEN 'Dic' ELSE 'Sin mes' END"""
+
+LABEL_CODE_NAME_SQL = " UNION ".join(
+    f"SELECT DISTINCT '{p}' AS pair, {p} AS code, {p}_nombre AS name, trim({p}) || '. ' || {p}_nombre AS label "
+    f"FROM gasto" for p in LABEL_PAIRS)
+
+LABEL_GENERIC_SQL = """
+SELECT DISTINCT tipo_transaccion, generica, generica_nombre,
+       trim(tipo_transaccion) || '.' || trim(generica) || '.' || generica_nombre AS label
+FROM gasto
+"""
+
+LABEL_CLASSIFIER_SQL = """
+SELECT DISTINCT tipo_transaccion, generica, subgenerica, subgenerica_det, especifica, especifica_det,
+       especifica_det_nombre,
+       concat_ws('.', tipo_transaccion, generica, subgenerica, subgenerica_det, especifica,
+                 especifica_det, especifica_det_nombre) AS clasificador
+FROM gasto
+"""
+
+LABEL_PROJECT_SQL = """
+SELECT DISTINCT tipo_act_proy_nombre, producto_proyecto, producto_proyecto_nombre,
+       CASE WHEN trim(tipo_act_proy_nombre) = 'PROYECTO'
+            THEN trim(producto_proyecto) || '. ' || producto_proyecto_nombre END AS label
+FROM gasto
+"""
+
+MONTH_LABEL_SQL = f"SELECT DISTINCT mes_eje, {_MONTHS_SQL} AS mes FROM gasto"
+
+MONTH_START_SQL = """
+SELECT DISTINCT ano_eje, mes_eje,
+       CASE WHEN mes_eje BETWEEN 1 AND 12 THEN make_date(ano_eje, mes_eje, 1) END AS fecha
+FROM gasto
+"""
+
+MONTH_DEFAULT_SQL = "SELECT DISTINCT mes_eje, coalesce(mes_eje, 0) AS mes_eje_report FROM gasto"
+
+CODE_STRIP_ZEROS_SQL = " UNION ".join(
+    f"SELECT DISTINCT '{c}' AS column_name, {c} AS value, nullif(ltrim(trim({c}), '0'), '') AS normalised "
+    f"FROM gasto" for c in STRIPPED_CODES)
+
+KEY_STRIP_DECIMAL_SQL = """
+SELECT DISTINCT codigo_unico, regexp_replace(trim(codigo_unico), '\\.0+$', '') AS cui FROM inversiones
+"""
+
+KEY_FROM_LABEL_SQL = """
+SELECT label, nullif(regexp_extract(label, '^([0-9]{7})', 1), '') AS cui FROM (
+    SELECT DISTINCT CASE WHEN trim(tipo_act_proy_nombre) = 'PROYECTO'
+                         THEN trim(producto_proyecto) || '. ' || producto_proyecto_nombre END AS label
+    FROM gasto)
+"""
+
+AMOUNT_LENIENT_SQL = " UNION ".join(
+    f"SELECT DISTINCT '{c}' AS column_name, {c} AS value, "
+    f"CASE WHEN regexp_matches(trim({c}), '^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?$') "
+    f"THEN TRY_CAST(trim({c}) AS DOUBLE) END AS number, "
+    f"coalesce(CASE WHEN regexp_matches(trim({c}), '^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?$') "
+    f"THEN TRY_CAST(trim({c}) AS DOUBLE) END, 0) AS number_or_zero FROM inversiones"
+    for c in LENIENT_AMOUNTS)

@@ -19,7 +19,9 @@ from erario.operators.filters import filter_scope
 from erario.operators.joins import checked_broadcast
 from erario.schema import CONFORMED_COLUMNS, DECLARED_LEDGER_COLUMNS, LEDGER_COLUMNS, STAMP_COLUMN
 from erario.sources.catalog import LEDGER_DATASET, source_catalog
-from erario.sources.ledger import REQUIRED_LEDGER_COLUMN, Ledger
+from erario.sources.ledger import (
+    CONFORMED_COLUMNS_SQL, CURRENT_ROWS_CTE, LEDGER_COLUMNS_SQL, REQUIRED_LEDGER_COLUMN, Ledger,
+)
 from erario.sources.registers import REQUIRED_REGISTER_COLUMN
 from erario.sources.tables import Tables
 
@@ -137,3 +139,48 @@ def source_catalog_at(spark: SparkSession, root: str, as_of=None) -> DataFrame:
 
 def filter_scope_at(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     return filter_scope(Ledger.open(spark, root, as_of).current())
+
+
+# Reference SQL (DuckDB dialect) at the default as-of instant.
+LEDGER_LANDING_SQL = CURRENT_ROWS_CTE + f"""
+SELECT {CONFORMED_COLUMNS_SQL}, _version AS fecha_actualizacion_archivo
+FROM current_rows WHERE list_contains(_header, 'finalidad')
+"""
+
+SCAN_CONFORMED_SQL = CURRENT_ROWS_CTE + f"""
+SELECT {", ".join(CONFORMED_COLUMNS)} FROM ({LEDGER_LANDING_SQL.split(CURRENT_ROWS_CTE)[1]})
+"""
+
+FILTER_SCOPE_SQL = CURRENT_ROWS_CTE + f"""
+SELECT 'national' AS scope, {LEDGER_COLUMNS_SQL} FROM current_rows WHERE nivel_gobierno = 'E'
+UNION ALL
+SELECT 'regional', {LEDGER_COLUMNS_SQL} FROM current_rows WHERE trim(nivel_gobierno) = 'R'
+UNION ALL
+SELECT 'item13', {LEDGER_COLUMNS_SQL} FROM current_rows WHERE trim(rubro) = '13'
+"""
+
+_DECLARED = ", ".join(f"'{c}'" for c in DECLARED_LEDGER_COLUMNS)
+SCHEMA_DRIFT_SQL = f"""
+SELECT file_id, dataset, column_name,
+       column_name = CASE WHEN dataset = 'gasto' THEN 'finalidad' ELSE 'codigo_unico' END AS required
+FROM (
+    SELECT file_id, dataset, header,
+           unnest(CASE WHEN dataset = 'gasto' THEN [{_DECLARED}] ELSE ['codigo_unico'] END) AS column_name
+    FROM landed_files
+)
+WHERE NOT list_contains(
+    CASE WHEN dataset = 'gasto' THEN list_transform(header, lambda h: lower(h))
+         ELSE list_transform(header, lambda h: lower(trim(h))) END, column_name)
+"""
+
+STAMP_VERSION_SQL = f"""
+SELECT {", ".join("g." + c for c in LEDGER_COLUMNS)},
+       strftime(make_timestamp(epoch_us(f.modified_at) - 18000000000), '%Y-%m-%d %H:%M:%S')
+           AS fecha_actualizacion_archivo
+FROM gasto g LEFT JOIN landed_files f ON g.file_id = f.file_id
+"""
+
+VERSION_TEXT_SQL = """
+SELECT file_id, strftime(make_timestamp(epoch_us(modified_at) - 18000000000), '%Y-%m-%d %H:%M:%S') AS version
+FROM landed_files
+"""

@@ -181,3 +181,20 @@ def stamp_newest_year_at(spark: SparkSession, root: str, years=(2025, 2026), as_
 def today_at_source() -> dt.date:
     """Today's date at the source's UTC-5 (for callers that run on a schedule)."""
     return local_date(dt.datetime.now(dt.timezone.utc))
+
+
+# Reference SQL (DuckDB dialect) at the default as-of instant (last closed year 2025).
+YEAR_CLOSED_SQL = "SELECT DISTINCT ano_eje, ano_eje <= 2025 AS closed FROM gasto"
+
+ROWS_LIVE_SQL = """
+SELECT 2026 AS ano_eje
+UNION
+SELECT y FROM range(2026, 2026) t(y)
+WHERE y NOT IN (SELECT TRY_CAST(item AS INTEGER) FROM control_versions WHERE dataset = 'historico')
+"""
+
+ROWS_PENDING_ARCHIVE_SQL = """
+SELECT CAST(y AS INTEGER) AS ano_eje FROM range(2020, 2026) t(y)
+WHERE y NOT IN (SELECT TRY_CAST(item AS INTEGER) FROM control_versions
+                WHERE dataset = 'historico' AND TRY_CAST(item AS INTEGER) IS NOT NULL)
+"""

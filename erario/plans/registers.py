@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from erario.functions.codes import key_from_label, key_strip_decimal
 from erario.operators.filters import filter_project_rows, is_national
 from erario.operators.joins import checked_broadcast
-from erario.plans.summaries import sector_summary_rows
+from erario.plans.summaries import SECTOR_SUMMARY_SQL, sector_summary_rows
 from erario.schema import REGISTER_COLUMNS, STAMP_COLUMN
 from erario.sources.ledger import Ledger
+from erario.sources.catalog import REGISTER_CATALOG_SQL
 from erario.sources.registers import Registers
 from erario.sources.tables import Tables
 
@@ -158,3 +159,45 @@ def register_extracts(spark: SparkSession, root: str, as_of=None, forced: bool =
 
 def agg_extract_profile(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     return extract_profile(register_extracts(spark, root, as_of))
+
+
+# Reference SQL (DuckDB dialect) at the default parameters.
+PROJECT_ROWS_SQL = f"""
+SELECT * FROM ({SECTOR_SUMMARY_SQL})
+WHERE nivel_detalle = 'Detalle MINEM' AND tipo_act_proy_nombre = 'PROYECTO' AND ano_eje = 2026
+  AND substr(pliego, 1, 3) IN ('016')
+"""
+
+ACTIVE_KEYS_SQL = f"""
+SELECT cui, sum(pim) AS pim, sum(devengado) AS devengado FROM (
+    SELECT nullif(regexp_extract(producto_proyecto, '^([0-9]{{7}})', 1), '') AS cui,
+           coalesce(pim, 0) AS pim, coalesce(devengado, 0) AS devengado
+    FROM ({PROJECT_ROWS_SQL})
+) WHERE cui IS NOT NULL
+GROUP BY cui HAVING sum(pim) > 0 OR sum(devengado) > 0
+"""
+
+KEY_FINGERPRINT_SQL = f"""
+SELECT count(DISTINCT cui) AS n_cuis, md5(coalesce(string_agg(cui, ',' ORDER BY cui), '')) AS huella
+FROM ({ACTIVE_KEYS_SQL})
+"""
+
+_REGISTER_COLUMNS_SQL = ", ".join("i." + c for c in REGISTER_COLUMNS)
+
+REGISTER_EXTRACTS_SQL = f"""
+WITH keys AS ({ACTIVE_KEYS_SQL}), reg AS ({REGISTER_CATALOG_SQL})
+SELECT r.dataset, {_REGISTER_COLUMNS_SQL}, r.version AS fecha_actualizacion_archivo
+FROM inversiones i JOIN reg r ON i.file_id = r.file_id
+WHERE regexp_replace(trim(i.codigo_unico), '\\.0+$', '') IN (SELECT cui FROM keys)
+"""
+
+SEMI_REGISTER_SQL = f"""
+WITH keys AS ({ACTIVE_KEYS_SQL})
+SELECT {_REGISTER_COLUMNS_SQL}, i.file_id FROM inversiones i
+WHERE regexp_replace(trim(i.codigo_unico), '\\.0+$', '') IN (SELECT cui FROM keys)
+"""
+
+EXTRACT_PROFILE_SQL = f"""
+SELECT dataset, count(*) AS filas, count(DISTINCT codigo_unico) AS cuis
+FROM ({REGISTER_EXTRACTS_SQL}) GROUP BY dataset
+"""

@@ -31,7 +31,8 @@ from erario.schema import (
     ENTITY_SUMMARY_COLUMNS, MEASURES, SECTOR_LABELS, SECTOR_MEASURES,
     SECTOR_SUMMARY_COLUMNS, STAMP_COLUMN,
 )
-from erario.sources.ledger import CURRENT_ROWS_CTE, Ledger
+from erario.sources.catalog import SOURCE_CATALOG_SQL
+from erario.sources.ledger import CURRENT_ROWS_CTE, LEDGER_COLUMNS_SQL, Ledger
 
 RANKING = "Ranking Sectores"
 FOCUS_DETAIL = "Detalle MINEM"
@@ -402,3 +403,97 @@ def gate_required_tiers_at(spark: SparkSession, root: str, as_of=None, first: in
 def tier_reconciliation_at(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     national = _national(spark, root, as_of)[1]
     return tier_reconciliation(national, sector_summary_rows(national))
+
+
+SPLIT_FOCUS_SQL = CURRENT_ROWS_CTE + f"""
+SELECT CASE WHEN sector_nombre = 'ENERGIA Y MINAS' THEN 'focus' ELSE 'peer' END AS side,
+       {LEDGER_COLUMNS_SQL}
+FROM current_rows WHERE nivel_gobierno = 'E' AND sector_nombre IS NOT NULL
+"""
+
+SPLIT_PATTERN_SQL = CURRENT_ROWS_CTE + f"""
+SELECT CASE WHEN pliego_nombre ILIKE '%NORMALIZACION PREVISIONAL%' THEN 'match' ELSE 'rest' END AS side,
+       {LEDGER_COLUMNS_SQL}
+FROM current_rows
+WHERE nivel_gobierno = 'E' AND sector_nombre = 'ECONOMIA Y FINANZAS' AND pliego_nombre IS NOT NULL
+"""
+
+PROJECT_LABELS_SQL = CURRENT_ROWS_CTE + f"""
+SELECT {_SECTOR_LABELS_SQL} FROM current_rows WHERE nivel_gobierno = 'E'
+"""
+
+_SUMS7 = """sum(monto_pia) AS pia, sum(monto_pim) AS pim, sum(monto_certificado) AS certificado,
+       sum(monto_comprometido_anual) AS comp_anual, sum(monto_comprometido) AS comprometido,
+       sum(monto_devengado) AS devengado, sum(monto_girado) AS girado"""
+
+PEER_SECTORS_SQL = CURRENT_ROWS_CTE + f""",
+national AS (SELECT * FROM current_rows WHERE nivel_gobierno = 'E')
+SELECT 'minem' AS view, sector_nombre, tipo_act_proy_nombre, ano_eje, {_SUMS7}
+FROM national WHERE sector_nombre <> 'ENERGIA Y MINAS'
+GROUP BY sector_nombre, tipo_act_proy_nombre, ano_eje
+UNION ALL
+SELECT 'ecofin', sector_nombre, NULL, ano_eje, {_SUMS7}
+FROM national WHERE sector_nombre <> 'ECONOMIA Y FINANZAS'
+GROUP BY sector_nombre, ano_eje
+"""
+
+UNITS_SQL = CURRENT_ROWS_CTE + f"""
+SELECT ano_eje, trim(pliego) || '. ' || pliego_nombre AS pliego,
+       trim(ejecutora) || '. ' || ejecutora_nombre AS ejecutora, {_SUMS7}
+FROM current_rows
+WHERE nivel_gobierno = 'E' AND sector_nombre = 'ECONOMIA Y FINANZAS'
+  AND pliego_nombre NOT ILIKE '%NORMALIZACION PREVISIONAL%'
+GROUP BY ano_eje, pliego, pliego_nombre, ejecutora, ejecutora_nombre
+"""
+
+MONTHLY_DETAIL_SQL = f"""
+SELECT nivel_detalle, sector_nombre, pliego, ejecutora, tipo_act_proy_nombre, generica,
+       fuente_financiamiento, rubro, rubro_nombre, NULL::VARCHAR AS finalidad, producto_proyecto,
+       actividad_accion_obra, actividad_accion_obra_nombre, programa_ppto, sec_func, clasificador,
+       ano_eje, mes_eje, mes, NULL::DATE AS fecha, pia, pim, certificado, comp_anual, comprometido,
+       devengado, NULL::DOUBLE AS girado
+FROM ({SECTOR_SUMMARY_SQL}) WHERE nivel_detalle = 'Detalle MINEM'
+UNION ALL
+SELECT * FROM ({ENTITY_SUMMARY_SQL}) WHERE nivel_detalle = 'Detalle ONP'
+"""
+
+UNION_YEARS_SQL = f"SELECT * FROM ({SECTOR_SUMMARY_SQL}) WHERE ano_eje IN (2024, 2025, 2026)"
+
+TIER_COUNTS_SQL = f"""
+SELECT 'sector' AS report, nivel_detalle, ano_eje, count(*) AS filas FROM ({SECTOR_SUMMARY_SQL})
+GROUP BY nivel_detalle, ano_eje
+UNION ALL
+SELECT 'entity', nivel_detalle, ano_eje, count(*) FROM ({ENTITY_SUMMARY_SQL})
+GROUP BY nivel_detalle, ano_eje
+"""
+
+GATE_REQUIRED_TIERS_SQL = f"""
+WITH years AS ({SOURCE_CATALOG_SQL}),
+required AS (
+    SELECT ano_eje, unnest(['Detalle MINEM', 'Detalle ONP']) AS nivel_detalle
+    FROM years WHERE ano_eje BETWEEN 2020 AND 2026
+),
+present AS (
+    SELECT DISTINCT ano_eje, nivel_detalle FROM ({SECTOR_SUMMARY_SQL}) WHERE nivel_detalle = 'Detalle MINEM'
+    UNION SELECT DISTINCT ano_eje, nivel_detalle FROM ({ENTITY_SUMMARY_SQL}) WHERE nivel_detalle = 'Detalle ONP'
+)
+SELECT r.ano_eje, r.nivel_detalle FROM required r
+WHERE NOT EXISTS (SELECT 1 FROM present p WHERE p.ano_eje = r.ano_eje AND p.nivel_detalle = r.nivel_detalle)
+"""
+
+TIER_RECONCILIATION_SQL = CURRENT_ROWS_CTE + f""",
+ledger AS (
+    SELECT ano_eje, count(*) AS filas, coalesce(sum(monto_pim), 0) AS pim_total,
+           coalesce(sum(monto_pim) FILTER (WHERE sector_nombre IS NULL), 0) AS pim_sin_sector,
+           coalesce(sum(monto_devengado), 0) AS dev_total,
+           coalesce(sum(monto_devengado) FILTER (WHERE sector_nombre IS NULL), 0) AS dev_sin_sector
+    FROM current_rows WHERE nivel_gobierno = 'E' GROUP BY ano_eje
+),
+tiers AS (
+    SELECT ano_eje, coalesce(sum(pim), 0) AS pim_tiers, coalesce(sum(devengado), 0) AS dev_tiers
+    FROM ({SECTOR_SUMMARY_SQL}) GROUP BY ano_eje
+)
+SELECT l.ano_eje, l.filas, l.pim_total, coalesce(t.pim_tiers, 0), l.pim_sin_sector,
+       l.dev_total, coalesce(t.dev_tiers, 0), l.dev_sin_sector
+FROM ledger l LEFT JOIN tiers t ON l.ano_eje = t.ano_eje
+"""

@@ -19,8 +19,8 @@ from erario.functions.codes import code_from_number
 from erario.operators.filters import DONATIONS_ITEM, is_item
 from erario.operators.joins import anti_join, semi_join
 from erario.schema import LINE_KEY, STAMP_COLUMN, WATCHLIST_DIMENSIONS
-from erario.sources.catalog import DAILY_ONLY
-from erario.sources.ledger import Ledger, conform
+from erario.sources.catalog import DAILY_CATALOG_SQL, DAILY_ONLY, SOURCE_CATALOG_SQL
+from erario.sources.ledger import LEDGER_COLUMNS_SQL, Ledger, conform
 from erario.sources.tables import Tables
 
 HISTORY_YEARS = tuple(range(2021, 2026))
@@ -149,3 +149,87 @@ def code_from_number_at(spark: SparkSession, root: str) -> DataFrame:
 def scan_wide(spark: SparkSession, root: str, year: int = 2026, as_of=None) -> DataFrame:
     """All 58 ledger columns of one year's current rows, nothing pruned."""
     return Ledger.open(spark, root, as_of).current(years=[year])
+
+
+# Reference SQL (DuckDB dialect) at the default parameters.
+WATCHLIST_CODES_SQL = """
+SELECT DISTINCT CAST(CAST(trunc(proyecto) AS BIGINT) AS VARCHAR) AS code FROM matriz
+WHERE proyecto IS NOT NULL
+"""
+
+CODE_FROM_NUMBER_SQL = """
+SELECT row_no, proyecto, CAST(CAST(trunc(proyecto) AS BIGINT) AS VARCHAR) AS code FROM matriz
+"""
+
+WATCHLIST_PROFILE_SQL = """
+SELECT count(*) AS filas, count(DISTINCT CAST(CAST(trunc(proyecto) AS BIGINT) AS VARCHAR)) AS codigos,
+       count(*) FILTER (WHERE proyecto IS NULL) AS sin_codigo
+FROM matriz
+"""
+
+_LINE_KEY_SQL = ", ".join(LINE_KEY)
+_DIMS_SQL = ", ".join(WATCHLIST_DIMENSIONS)
+
+
+def _watch_rows_sql(catalog_sql: str, year_filter: str) -> str:
+    return f"""
+WITH catalog AS ({catalog_sql}),
+codes AS ({WATCHLIST_CODES_SQL}),
+watched AS (
+    SELECT g.*, c.version AS _version FROM gasto g
+    JOIN catalog c ON g.file_id = c.file_id AND g.ano_eje = c.ano_eje
+    WHERE {year_filter} AND trim(g.rubro) = '13' AND g.producto_proyecto IN (SELECT code FROM codes)
+),
+lines AS (
+    SELECT {_LINE_KEY_SQL}, _version, max(monto_pim) AS pim_linea, sum(monto_devengado) AS devengado_linea
+    FROM watched GROUP BY ALL
+)
+"""
+
+
+LINE_COLLAPSE_SQL = _watch_rows_sql(DAILY_CATALOG_SQL, "g.ano_eje = 2026") + f"""
+SELECT {_LINE_KEY_SQL}, pim_linea, devengado_linea FROM lines
+"""
+
+LINE_ROLLUP_SQL = _watch_rows_sql(DAILY_CATALOG_SQL, "g.ano_eje = 2026") + f"""
+SELECT {_DIMS_SQL}, sum(pim_linea) AS monto_pim, sum(devengado_linea) AS monto_devengado
+FROM lines GROUP BY ALL
+"""
+
+WATCHLIST_CURRENT_SQL = _watch_rows_sql(DAILY_CATALOG_SQL, "g.ano_eje = 2026") + f"""
+SELECT {_DIMS_SQL}, sum(pim_linea) AS monto_pim, sum(devengado_linea) AS monto_devengado,
+       _version AS fecha_actualizacion_archivo
+FROM lines GROUP BY ALL
+"""
+
+WATCHLIST_HISTORY_SQL = _watch_rows_sql(SOURCE_CATALOG_SQL, "g.ano_eje BETWEEN 2021 AND 2025") + f"""
+SELECT {_DIMS_SQL}, sum(pim_linea) AS monto_pim, sum(devengado_linea) AS monto_devengado
+FROM lines GROUP BY ALL
+"""
+
+SEMI_WATCHLIST_SQL = f"""
+WITH catalog AS ({SOURCE_CATALOG_SQL})
+SELECT {", ".join("g." + c for c in LEDGER_COLUMNS_SQL.split(", "))}
+FROM gasto g JOIN catalog c ON g.file_id = c.file_id AND g.ano_eje = c.ano_eje
+WHERE g.producto_proyecto IN ({WATCHLIST_CODES_SQL})
+"""
+
+ANTI_UNMATCHED_SQL = f"""
+WITH history AS ({SOURCE_CATALOG_SQL}),
+daily AS ({DAILY_CATALOG_SQL}),
+chosen AS (SELECT ano_eje, file_id FROM history WHERE ano_eje BETWEEN 2021 AND 2025
+           UNION ALL SELECT ano_eje, file_id FROM daily WHERE ano_eje = 2026),
+found AS (
+    SELECT DISTINCT g.producto_proyecto AS code FROM gasto g
+    JOIN chosen c ON g.file_id = c.file_id AND g.ano_eje = c.ano_eje
+    WHERE trim(g.rubro) = '13'
+)
+SELECT code FROM ({WATCHLIST_CODES_SQL}) WHERE code NOT IN (SELECT code FROM found WHERE code IS NOT NULL)
+"""
+
+SCAN_WIDE_SQL = f"""
+WITH catalog AS ({SOURCE_CATALOG_SQL})
+SELECT {", ".join("g." + c for c in LEDGER_COLUMNS_SQL.split(", "))}
+FROM gasto g JOIN catalog c ON g.file_id = c.file_id AND g.ano_eje = c.ano_eje
+WHERE g.ano_eje = 2026
+"""

@@ -111,7 +111,7 @@ def collect_entries(catalog: DataFrame, key: str, trim_names: bool = False) -> l
 # Reference SQL (DuckDB dialect) of the catalog at the default as-of instant,
 # used by the tests as an independent statement of the selection rule.
 SOURCE_CATALOG_SQL = """
-SELECT ano_eje, file_id, variant, path,
+SELECT ano_eje, file_id, variant, path, header,
        strftime(make_timestamp(epoch_us(modified_at) - 18000000000), '%Y-%m-%d %H:%M:%S') AS version
 FROM landed_files
 WHERE dataset = 'gasto' AND ano_eje IS NOT NULL
@@ -122,3 +122,19 @@ QUALIFY row_number() OVER (
     ORDER BY CASE variant WHEN 'Gasto-Diario' THEN 0 WHEN 'Gasto-Mensual' THEN 1 ELSE 2 END,
              modified_at DESC, file_id DESC) = 1
 """
+
+# The published catalog columns.
+SOURCE_CATALOG_REPORT_SQL = f"SELECT ano_eje, file_id, variant, path, version FROM ({SOURCE_CATALOG_SQL})"
+
+# The catalog restricted to daily files (the live summaries and the current watch-list).
+DAILY_CATALOG_SQL = SOURCE_CATALOG_SQL.replace(
+    "variant IN ('Gasto-Diario', 'Gasto-Mensual', 'Gasto')", "variant = 'Gasto-Diario'")
+
+# Latest file of each register at the default as-of instant.
+REGISTER_CATALOG_SQL = """
+SELECT dataset, file_id, header,
+       strftime(make_timestamp(epoch_us(modified_at) - 18000000000), '%Y-%m-%d %H:%M:%S') AS version
+FROM landed_files
+WHERE dataset <> 'gasto' AND modified_at <= TIMESTAMPTZ '2026-11-28 23:59:59-05:00'
+QUALIFY row_number() OVER (PARTITION BY dataset ORDER BY modified_at DESC, file_id DESC) = 1
+"""

@@ -120,10 +120,19 @@ def version_by_file(entries: list[CatalogEntry]) -> Column:
 
 # Reference SQL (DuckDB dialect): the current ledger rows at the default as-of
 # instant, as a CTE prefix. ``current_rows`` keeps gasto rows whose year and
-# file match the catalog; ``catalog`` carries each chosen file's version.
+# file match the catalog, with the file's header (``_header``, lower-cased)
+# and version (``_version``); ``catalog`` is the chosen file per year.
 CURRENT_ROWS_CTE = f"""
 WITH catalog AS ({SOURCE_CATALOG_SQL}),
 current_rows AS (
-    SELECT g.* FROM gasto g JOIN catalog c ON g.file_id = c.file_id AND g.ano_eje = c.ano_eje
+    SELECT g.*, list_transform(c.header, lambda h: lower(h)) AS _header, c.version AS _version
+    FROM gasto g JOIN catalog c ON g.file_id = c.file_id AND g.ano_eje = c.ano_eje
 )
 """
+
+# The ledger columns as a SQL select list.
+LEDGER_COLUMNS_SQL = ", ".join(LEDGER_COLUMNS)
+
+# The ledger columns with those absent from the row's file header blanked.
+CONFORMED_COLUMNS_SQL = ", ".join(
+    f"CASE WHEN list_contains(_header, '{c}') THEN {c} END AS {c}" for c in LEDGER_COLUMNS)
