@@ -201,3 +201,46 @@ EXTRACT_PROFILE_SQL = f"""
 SELECT dataset, count(*) AS filas, count(DISTINCT codigo_unico) AS cuis
 FROM ({REGISTER_EXTRACTS_SQL}) GROUP BY dataset
 """
+
+
+def run_register_extracts(spark: SparkSession, root: str, out_dir: str, as_of=None, forced: bool = False,
+                          state=None) -> DataFrame:
+    """Write one CSV extract (with byte-order mark) per stale register, then record them.
+
+    One failing register does not stop the others; the run fails when no key
+    is active or every register fails. Returns per-register status.
+    """
+    import uuid
+
+    from erario.plans.state import STATE_COLUMNS, upsert, write_state
+    from erario.schema import STATUS_SCHEMA
+    from erario.sinks.csv import write_csv
+
+    tables = Tables(spark, root)
+    state = state if state is not None else tables.control_versions()
+    keys = agg_active_keys(spark, root, as_of=as_of).checkpoint()
+    fingerprint = key_fingerprint(keys).first()
+    if fingerprint is None or fingerprint.n_cuis == 0:
+        raise NoActiveKeys("no active project key: nothing to extract")
+    registers = Registers(tables.inversiones(), tables.landed_files(), as_of)
+    existing = [r.item for r in state.where(F.col("dataset") == F.lit(REGISTER_STATE)).collect()]
+    decisions = stale_by_dependency(registers, state, key_fingerprint(keys), existing, forced).collect()
+    status, processed = [], []
+    for decision in decisions:
+        if not decision.stale:
+            status.append((decision.dataset, decision.source_version, "unchanged", 0, None))
+            continue
+        try:
+            rows = extract_rows(registers, keys, [decision.dataset]).drop("dataset")
+            write_csv(rows, f"{out_dir}/inv_{decision.dataset}", byte_order_mark=True)
+            processed.append(decision.dataset)
+            status.append((decision.dataset, decision.source_version, "extracted", None, None))
+        except Exception as error:
+            status.append((decision.dataset, decision.source_version, "failed", 0, str(error)[:500]))
+    if processed:
+        from erario.plans.bookkeeping import register_updates
+        updates = register_updates(registers, processed, fingerprint)
+        write_state(upsert(state.select(*STATE_COLUMNS), updates), f"{out_dir}/state/{uuid.uuid4().hex}")
+    elif decisions and all(s[2] == "failed" for s in status):
+        raise RuntimeError("every register failed")
+    return spark.createDataFrame(status, STATUS_SCHEMA)

@@ -47,10 +47,14 @@ def flag_funding(rows: DataFrame, item: str = DONATIONS_ITEM) -> DataFrame:
     return rows.withColumn("es_dyt", funding_flag(item))
 
 
-def flagged_detail(ledger: Ledger, rows: DataFrame, with_stamp: bool = True) -> DataFrame:
-    """Sum the flagged, labelled rows over their 24 dimensions (one shuffle)."""
+def flagged_detail(ledger, rows: DataFrame, with_stamp: bool = True) -> DataFrame:
+    """Sum the flagged, labelled rows over their 24 dimensions (one shuffle).
+
+    ``ledger`` is a Ledger, or a per-row header test (column name -> Column).
+    """
     layout = regional_layout()
-    layout["cadena_completa"] = chain_flag(ledger.has_column)
+    has_column = ledger.has_column if isinstance(ledger, Ledger) else ledger
+    layout["cadena_completa"] = chain_flag(has_column)
     layout["es_dyt"] = funding_flag()
     keep = [STAMP_COLUMN] if with_stamp else []
     labelled = rows.select(*[layout[n].alias(n) for n in REGIONAL_LABELS], *AMOUNT_COLUMNS, *keep)
@@ -273,3 +277,46 @@ SELECT ano_eje, trim(pliego) || '. ' || pliego_nombre AS gore,
     monto_devengado, monto_girado
 FROM current_rows WHERE trim(nivel_gobierno) = 'R'
 """
+
+
+class FailedYears(RuntimeError):
+    """Some requested years could not be processed; the others were stored."""
+
+
+TRANSFER_TABLE = "transferencias_gore"
+
+
+def run_regional_transfers(spark: SparkSession, root: str, table_path: str, years=DEFAULT_YEARS,
+                           as_of=None, forced: bool = False, state=None) -> DataFrame:
+    """Rebuild stale years, upsert them into the stored table, report, fail at the end.
+
+    Returns per-year status; control totals and per-government totals of the
+    stored rows are available through ``control_totals`` and ``entity_totals``.
+    A year with no file, or whose file lacks ``finalidad``, fails without
+    stopping the others; the run then raises ``FailedYears`` after writing.
+    """
+    from erario.plans.refresh import stale_by_stamp
+    from erario.schema import STATUS_SCHEMA
+    from erario.sinks.tables import replace_years
+
+    tables = Tables(spark, root)
+    ledger = Ledger(tables.gasto(), tables.landed_files(), as_of)
+    state = state if state is not None else tables.control_versions()
+    staleness = stale_by_stamp(spark, ledger, state, years, forced).collect()
+    stale = [r.ano_eje for r in staleness if r.stale]
+    accepted, rejected = ledger.select_entries(stale, require=[REQUIRED_LEDGER_COLUMN])
+    ok_years = [e.key for e in accepted]
+    status = [(TRANSFER_STATE, str(r.ano_eje), "fresh", 0, None) for r in staleness if not r.stale]
+    if ok_years:
+        rows, _ = regional_purpose_rows(ledger, ok_years)
+        report = flagged_detail(ledger, rows)
+        replace_years(spark, report, table_path)
+        counts = {r.ano_eje: r["count"] for r in report.groupBy("ano_eje").count().collect()}
+        status += [(TRANSFER_STATE, str(y), "stored", counts.get(y, 0), None) for y in ok_years]
+    failed = [(TRANSFER_STATE, str(e.key), "failed", 0, f"file {e.file_id} lacks finalidad") for e in rejected]
+    failed += [(TRANSFER_STATE, str(y), "failed", 0, "no landed file") for y in stale
+               if ledger.entry(y) is None]
+    result = spark.createDataFrame(status + failed, STATUS_SCHEMA)
+    if failed:
+        raise FailedYears(f"failed years: {[f[1] for f in failed]}")
+    return result

@@ -233,3 +233,31 @@ SELECT {", ".join("g." + c for c in LEDGER_COLUMNS_SQL.split(", "))}
 FROM gasto g JOIN catalog c ON g.file_id = c.file_id AND g.ano_eje = c.ano_eje
 WHERE g.ano_eje = 2026
 """
+
+
+def run_watchlist_current(spark: SparkSession, root: str, out_dir: str, as_of=None) -> DataFrame:
+    """Publish this year's report (replacing it); returns the watch-list codes with no row."""
+    from erario.sinks.csv import write_csv
+
+    year = current_year(as_of)
+    write_csv(watchlist_current(spark, root, as_of), f"{out_dir}/ejecucion_{year}")
+    tables = Tables(spark, root)
+    ledger = _current_ledger(tables, as_of)
+    codes = watchlist_codes(tables.matriz())
+    return unmatched_codes(codes, watchlist_rows(ledger.current(years=[year]), codes))
+
+
+def run_watchlist_history(spark: SparkSession, root: str, out_dir: str, years=HISTORY_YEARS,
+                          as_of=None) -> tuple[DataFrame, list[int], DataFrame]:
+    """Publish the stacked history; returns (status, skipped years, unmatched codes)."""
+    from erario.sinks.csv import write_csv
+
+    tables = Tables(spark, root)
+    ledger = Ledger(tables.gasto(), tables.landed_files(), as_of)
+    skipped = [y for y in years if ledger.entry(y) is None]
+    report = watchlist_history(spark, root, years, as_of)
+    write_csv(report, f"{out_dir}/ejecucion_historica_{min(years)}_{max(years)}")
+    codes = watchlist_codes(tables.matriz())
+    unmatched = unmatched_codes(codes, watchlist_rows(ledger.current(years=years), codes))
+    status = report.groupBy("ano_eje").count()
+    return status, skipped, unmatched

@@ -77,8 +77,15 @@ class Ledger:
 
     def has_column(self, column: str) -> Column:
         """Per-row test: does this row's file header carry ``column``? Needs file_id."""
-        lacking = [e.file_id for e in self.entries if not e.has(column)]
+        return header_test(self.entries)(column)
+
+
+def header_test(entries: list[CatalogEntry]):
+    """A per-row header test over the given files: column name -> boolean Column."""
+    def has(column: str) -> Column:
+        lacking = [e.file_id for e in entries if not e.has(column)]
         return ~F.col("file_id").isin(lacking) if lacking else F.lit(True)
+    return has
 
 
 def conform(gasto: DataFrame, entries: list[CatalogEntry], keep_file_id: bool = False,

@@ -45,3 +45,43 @@ def _by_file(entries: list[CatalogEntry], attr: str) -> Column:
         value = F.lit(getattr(e, attr))
         expr = F.when(cond, value) if expr is None else expr.when(cond, value)
     return expr if expr is not None else F.lit(None).cast("string")
+
+
+def file_charsets(spark, paths: list[str]) -> DataFrame:
+    """Per register file: 'UTF-8' when every line is valid UTF-8, else 'ISO-8859-1'.
+
+    The check runs line by line across the cluster (one row per file comes
+    back), because reading Latin-1 text as UTF-8 does not fail, it silently
+    substitutes U+FFFD.
+    """
+    lines = spark.read.text(paths).select(F.input_file_name().alias("path"),
+                                          F.is_valid_utf8("value").alias("ok"))
+    return lines.groupBy("path").agg(F.bool_and("ok").alias("utf8")).select(
+        "path", F.when(F.col("utf8"), F.lit("UTF-8")).otherwise(F.lit("ISO-8859-1")).alias("charset"))
+
+
+def read_register_csv(spark, path: str, charset: str = "UTF-8") -> DataFrame:
+    """A register file as text: quoted multi-line fields allowed, malformed rows kept.
+
+    Short rows are padded with NULLs, surplus fields dropped, and rows that
+    cannot be parsed land in ``_corrupt_record``; header names are trimmed.
+    """
+    df = (spark.read.option("header", "true").option("encoding", charset)
+          .option("multiLine", "true").option("quote", '"').option("escape", '"')
+          .option("mode", "PERMISSIVE").option("inferSchema", "false")
+          .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+          .csv(path))
+    return df.toDF(*[c.strip() for c in df.columns])
+
+
+def scan_text_tolerant(spark, paths: list[str]) -> DataFrame:
+    """Read register files, each with its detected charset, as all-text rows with their path."""
+    charsets = {r.path: r.charset for r in file_charsets(spark, paths).collect()}  # one row per file
+    out = None
+    for path in paths:
+        matches = [c for p, c in charsets.items() if p.endswith(path.split("/")[-1])]
+        frame = read_register_csv(spark, path, matches[0] if matches else "UTF-8")
+        frame = frame.select(F.lit(path).alias("source_path"), F.lit(matches[0] if matches else "UTF-8")
+                             .alias("charset"), *frame.columns)
+        out = frame if out is None else out.unionByName(frame, allowMissingColumns=True)
+    return out
