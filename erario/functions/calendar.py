@@ -49,7 +49,7 @@ def version_text(instant) -> Column:
     not depend on the session time zone.
     """
     seconds = F.unix_seconds(as_col(instant)) + F.lit(SOURCE_OFFSET_SECONDS)
-    local = F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz") + F.make_dt_interval(
+    local = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(
         F.lit(0), F.lit(0), F.lit(0), seconds)
     return F.date_format(local, VERSION_FORMAT)
 
