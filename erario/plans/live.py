@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario.operators.filters import is_national
-from erario.plans.refresh import LIVE_STATE, stale_monotonic, stamp_newest_year
+from erario.plans.refresh import LIVE_STATE, stale_monotonic
 from erario.plans.state import read_state, replace_dataset, state_rows, write_state
 from erario.plans.summaries import entity_summary_rows, sector_summary_rows, sort_sector_summary, stamp
 from erario.schema import ENTITY_SUMMARY_COLUMNS, SECTOR_SUMMARY_COLUMNS, STAMP_COLUMN, STATUS_SCHEMA
@@ -31,14 +31,15 @@ ENTITY_REPORT = "economia_finanzas_resumen"
 def live_plan(spark: SparkSession, gasto: DataFrame, landed_files: DataFrame, state: DataFrame,
               as_of=None) -> tuple[str, DataFrame, DataFrame, DataFrame]:
     """(refresh decision, sector report, entity report, kept live versions)."""
-    decisions = stale_monotonic(spark, landed_files, state, as_of)
+    ledger = Ledger(gasto, landed_files, as_of, DAILY_ONLY)
+    decisions = stale_monotonic(spark, landed_files, state, as_of, ledger.catalog)
     rows = decisions.collect()  # one row per live year
     refresh = rows[0].refresh if rows else "skip"
     years = [r.ano_eje for r in rows]
-    ledger = Ledger(gasto, landed_files, as_of, DAILY_ONLY)
     national = ledger.current(years=years if refresh == "rebuild" else []).where(is_national())
-    newest = stamp_newest_year(ledger.catalog, years).first()
-    version = newest.stamp if newest else None
+    # The stamp is the version of the highest live year that has a file (see stamp_newest_year).
+    stamped = [e for e in ledger.entries if e.key in years]
+    version = max(stamped, key=lambda e: e.key).version if stamped else None
     sector = sort_sector_summary(stamp(sector_summary_rows(national), F.lit(version)))
     entity = stamp(entity_summary_rows(national), F.lit(version))
     kept = decisions.select(F.col("ano_eje").alias("item"), F.col("kept_version").alias("version"))

@@ -79,18 +79,19 @@ def _known(version):
 
 
 def stale_monotonic(spark: SparkSession, landed_files: DataFrame, state: DataFrame,
-                    as_of=None) -> DataFrame:
+                    as_of=None, catalog: DataFrame | None = None) -> DataFrame:
     """Whether the live summaries need a rebuild, one row per live year kept.
 
     A year is new when nothing is stored or the daily file's version is later;
     versions never go back. The refresh is 'rebuild' when any year is new or
     the set of kept years differs from the stored one, 'cancel' when a live
     year has no file (outside January's not-yet-published new year), else 'skip'.
-    The table is bounded by the handful of live years.
+    The table is bounded by the handful of live years. ``catalog`` may pass
+    an already computed daily-file catalog.
     """
     as_of = parse_as_of(as_of)
     day = local_date(as_of)
-    catalog = ledger_catalog(landed_files, as_of, DAILY_ONLY).select(
+    catalog = (catalog if catalog is not None else ledger_catalog(landed_files, as_of, DAILY_ONLY)).select(
         "ano_eje", F.col("version").alias("source_version"))
     stored = state_items(state, LIVE_STATE).select(
         F.col("item").try_cast("int").alias("ano_eje"), F.col("version").alias("stored_version"))
