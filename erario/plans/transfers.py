@@ -320,3 +320,53 @@ def run_regional_transfers(spark: SparkSession, root: str, table_path: str, year
     if failed:
         raise FailedYears(f"failed years: {[f[1] for f in failed]}")
     return result
+
+
+# The transfer the regional report tracks: the ministry pays each regional
+# government a fixed amount a year, booked on its side under this spending
+# classifier and activity; the governments book it under funding item 13.
+TRANSFER_PER_GOVERNMENT = 200_000.0
+TRANSFER_GOVERNMENTS = 25
+MINISTRY_ACTIVITY = "5001254"
+MINISTRY_CLASSIFIER = ("2", "4", "1", "3", "1", "2")
+
+
+def transfer_reconciliation(ledger: Ledger, years=None, per_government: float = TRANSFER_PER_GOVERNMENT,
+                            governments: int = TRANSFER_GOVERNMENTS) -> DataFrame:
+    """Per year: what the regional governments booked as the transfer, against the
+    expected total and against what the ministry accrued for it.
+
+    One scan and one aggregation by year: regional rows of the purpose with a
+    full programme chain under item 13 give the governments' side; national
+    rows of the focus sector under the transfer classifier and activity give
+    the ministry's side.
+    """
+    from erario.functions.labels import code_name_label
+    from erario.operators.filters import FOCUS_SECTOR, is_national
+
+    rows = ledger.current(years=years, keep_file_id=True)
+    regional = (is_regional() & is_purpose() & (funding_flag() == 1)
+                & (chain_flag(ledger.has_column) == 1))
+    codes = ("tipo_transaccion", "generica", "subgenerica", "subgenerica_det", "especifica", "especifica_det")
+    classifier = F.lit(True)
+    for column, code in zip(codes, MINISTRY_CLASSIFIER):
+        classifier = classifier & (F.trim(F.col(column)) == F.lit(code))
+    ministry = (is_national() & (F.col("sector_nombre") == F.lit(FOCUS_SECTOR))
+                & (F.trim(F.col("actividad_accion_obra")) == F.lit(MINISTRY_ACTIVITY)) & classifier)
+    zero = F.lit(0.0)
+    expected = float(per_government) * governments
+    totals = rows.where(regional | ministry).groupBy("ano_eje").agg(
+        F.count_distinct(F.when(regional, code_name_label("pliego", "pliego_nombre"))).alias("gores"),
+        F.coalesce(F.sum(F.when(regional, F.col("monto_pim"))), zero).alias("pim_gores"),
+        F.coalesce(F.sum(F.when(regional, F.col("monto_devengado"))), zero).alias("devengado_gores"),
+        F.coalesce(F.sum(F.when(ministry, F.col("monto_devengado"))), zero).alias("devengado_ministerio"))
+    return totals.select(
+        "ano_eje", "gores", "pim_gores", "devengado_gores", "devengado_ministerio",
+        F.lit(expected).alias("esperado"),
+        (F.col("pim_gores") - F.lit(expected)).alias("diferencia_pim"),
+        (F.col("devengado_ministerio") - F.lit(expected)).alias("diferencia_ministerio"))
+
+
+def transfer_reconciliation_at(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """The transfer reconciliation over every year's current file."""
+    return transfer_reconciliation(Ledger.open(spark, root, as_of))

@@ -205,3 +205,27 @@ def test_columns_missing_from_header_read_as_null(spark):
     rows = ledger(spark, [{"sec_func": "0001", "file_id": 1}, {"sec_func": "0002", "ano_eje": 2025, "file_id": 1}])
     current = Ledger(rows, files).current().collect()
     assert len(current) == 1 and current[0].sec_func is None
+
+
+def test_transfer_reconciliation_against_brute_force(spark):
+    from erario.plans import transfers
+
+    files = landed(spark, [(1, "gasto", 2026, "Gasto-Diario", dt.datetime(2026, 11, 1, 12), None)])
+    chain = {"nivel_gobierno": " R", "finalidad": "0044672", "programa_ppto": "9001",
+             "producto_proyecto": "3999999", "actividad_accion_obra": "5000001", "funcion": "03",
+             "division_funcional": "004", "grupo_funcional": "0005", "rubro": "013"}
+    ministry = {"nivel_gobierno": "E", "sector_nombre": "ENERGIA Y MINAS", "actividad_accion_obra": "5001254",
+                "tipo_transaccion": "2", "generica": "4", "subgenerica": "1", "subgenerica_det": "3",
+                "especifica": "1", "especifica_det": "2"}
+    rows = [  # made-up governments and amounts
+        {**chain, "pliego": "440", "pliego_nombre": "GORE A", "monto_pim": 200000.0, "monto_devengado": 150000.0},
+        {**chain, "pliego": "441", "pliego_nombre": "GORE B", "monto_pim": 250000.0, "monto_devengado": 0.0},
+        {**chain, "pliego": "442", "pliego_nombre": "GORE C", "rubro": "09", "monto_pim": 999.0},
+        {**chain, "pliego": "443", "pliego_nombre": "GORE D", "funcion": "05", "monto_pim": 999.0},
+        {**ministry, "monto_devengado": 400000.0},
+        {**ministry, "especifica_det": "3", "monto_devengado": 999.0},
+    ]
+    led = Ledger(ledger(spark, rows), files)
+    (row,) = transfers.transfer_reconciliation(led, per_government=200000.0, governments=2).collect()
+    assert (row.gores, row.pim_gores, row.devengado_gores, row.devengado_ministerio) == (2, 450000.0, 150000.0, 400000.0)
+    assert (row.esperado, row.diferencia_pim, row.diferencia_ministerio) == (400000.0, 50000.0, 0.0)
