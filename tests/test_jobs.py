@@ -51,8 +51,9 @@ def test_csv_round_trip_keeps_text_and_plain_numbers(spark, work_dir):
     # Made-up rows for the test.
     df = spark.createDataFrame([(" 016", "", None, 12345678.9)], "a string, b string, c string, d double")
     write_csv(df, f"{work_dir}/r", byte_order_mark=True)
-    raw = open(glob.glob(f"{work_dir}/r/part-*.csv")[0], "rb").read()
-    assert raw.startswith(b"\xef\xbb\xbf")
+    parts = [open(p, "rb").read() for p in glob.glob(f"{work_dir}/r/part-*.csv")]
+    assert parts and all(part.startswith(b"\xef\xbb\xbf") for part in parts)
+    raw = b"".join(parts)
     assert b"12345678.9" in raw and b"E7" not in raw
     back = read_published(spark, f"{work_dir}/r", blanks_as_null=False).collect()[0]
     assert back.asDict() == {"a": " 016", "b": "", "c": "", "d": "12345678.9"}
