@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from erario.functions.calendar import UNKNOWN_VERSION, last_closed_year, local_date, parse_as_of
-from erario.sources.catalog import DAILY_ONLY, ledger_catalog
+from erario.sources.catalog import DAILY_ONLY, SOURCE_CATALOG_SQL, ledger_catalog
 from erario.sources.ledger import Ledger
 from erario.sources.tables import Tables
 
@@ -199,3 +199,20 @@ SELECT CAST(y AS INTEGER) AS ano_eje FROM range(2020, 2026) t(y)
 WHERE y NOT IN (SELECT TRY_CAST(item AS INTEGER) FROM control_versions
                 WHERE dataset = 'historico' AND TRY_CAST(item AS INTEGER) IS NOT NULL)
 """
+
+STALE_BY_STAMP_SQL = f"""
+WITH catalog AS ({SOURCE_CATALOG_SQL}),
+requested AS (SELECT unnest([2024, 2025, 2026]) AS ano_eje),
+stored AS (SELECT TRY_CAST(item AS INTEGER) AS ano_eje, version FROM control_versions
+           WHERE dataset = 'transferencias_gore')
+SELECT r.ano_eje, s.version AS stored_version, c.version AS source_version,
+       NOT (c.version IS NOT NULL AND c.version NOT IN ('No disponible', '')
+            AND coalesce(s.version = c.version, false)) AS stale
+FROM requested r LEFT JOIN catalog c ON r.ano_eje = c.ano_eje LEFT JOIN stored s ON r.ano_eje = s.ano_eje
+"""
+
+STAMP_NEWEST_YEAR_SQL = f"""
+SELECT ano_eje, version AS stamp FROM ({SOURCE_CATALOG_SQL})
+WHERE ano_eje IN (2025, 2026) AND version IS NOT NULL
+ORDER BY ano_eje DESC LIMIT 1
+"""

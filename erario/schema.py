@@ -1,7 +1,7 @@
 """Column lists and report schemas.
 
 Column names follow the source data (Spanish, lower case); they are the
-data contract of the published reports and are kept as they are.
+column names of the published reports and are kept as they are.
 """
 
 from __future__ import annotations

@@ -66,6 +66,8 @@ CASES = {
     "year_closed": (refresh.year_closed_at, refresh.YEAR_CLOSED_SQL),
     "rows_live": (refresh.rows_live_at, refresh.ROWS_LIVE_SQL),
     "rows_pending_archive": (refresh.rows_pending_archive_at, refresh.ROWS_PENDING_ARCHIVE_SQL),
+    "stale_by_stamp": (refresh.stale_by_stamp_at, refresh.STALE_BY_STAMP_SQL),
+    "stamp_newest_year": (refresh.stamp_newest_year_at, refresh.STAMP_NEWEST_YEAR_SQL),
     "gate_required_tiers": (summaries.gate_required_tiers_at, summaries.GATE_REQUIRED_TIERS_SQL),
     "tier_reconciliation": (summaries.tier_reconciliation_at, summaries.TIER_RECONCILIATION_SQL),
 }
