@@ -22,7 +22,7 @@ def written(df: DataFrame, name: str) -> DataFrame:
     the work that made the rows.
     """
     path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

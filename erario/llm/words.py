@@ -33,6 +33,15 @@ def _powers(count: int) -> np.ndarray:
     return np.cumprod(np.full(count, _STEP, dtype=np.uint64), dtype=np.uint64)
 
 
+def hash_runs(letters: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each run of bytes; the runs follow one another in ``letters``."""
+    offsets = np.cumsum(sizes) - sizes
+    place = np.arange(len(letters)) - np.repeat(offsets, sizes)
+    weighted = _powers(int(sizes.max()))[place]
+    weighted *= letters
+    return mix(np.add.reduceat(weighted, offsets) + sizes.astype(np.uint64))
+
+
 def _hash_block(data: np.ndarray, in_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the words in ``data`` and their first bytes' positions."""
     mask = in_word[data]
@@ -40,11 +49,7 @@ def _hash_block(data: np.ndarray, in_word: np.ndarray) -> tuple[np.ndarray, np.n
     starts, sizes = edges[::2], edges[1::2] - edges[::2]
     if not len(starts):
         return np.empty(0, np.uint64), starts
-    offsets = np.cumsum(sizes) - sizes
-    letters = _LOWER[data[mask]].astype(np.uint64)
-    place = np.arange(len(letters)) - np.repeat(offsets, sizes)
-    letters *= _powers(int(sizes.max()))[place]
-    return mix(np.add.reduceat(letters, offsets) + sizes.astype(np.uint64)), starts
+    return hash_runs(_LOWER[data[mask]], sizes), starts
 
 
 def hash_words(texts: list[bytes], in_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
