@@ -14,9 +14,9 @@ import zlib
 
 import numpy as np
 
-BLOCK_IDS = 4096
+BLOCK_IDS = 1024
 _ONE = 1 << 16  # sum of the weights, and of the order-0 frequencies
-_SLOTS_1, _SLOTS_2 = 1 << 10, 1 << 12
+_SLOTS_1, _SLOTS_2 = 1 << 9, 1 << 10
 _TOP, _BOTTOM = np.uint64(1 << 48), np.uint64(1 << 32)
 _16, _32, _48 = np.uint64(16), np.uint64(32), np.uint64(48)
 
