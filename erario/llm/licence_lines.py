@@ -35,9 +35,9 @@ TEMPLATES: dict[str, list[str]] = {
 }
 FAMILIES = list(TEMPLATES)
 # Ordinary lines that training uses at most.
-SAMPLE_LINES = 4000
+SAMPLE_LINES = 2000
 LEAST_PROBABILITY, LEAST_SHARE = 0.5, 0.6
-_BUCKETS = 1 << 14
+_BUCKETS = 1 << 12
 
 
 def _terms(text: Column) -> Column:
@@ -79,7 +79,7 @@ def fit_licences(docs: DataFrame, sample: int = SAMPLE_LINES) -> LogisticRegress
         F.size(F.array_intersect(_terms(F.col("line")), notice_words)) * 2 < F.size(_terms(F.col("line"))))
     known = _templates(docs.sparkSession).withColumn("weight", F.lit(50.0))
     rows = known.unionByName(ordinary.select(F.lit(float(len(FAMILIES))).alias("label"), "line", F.lit(1.0).alias("weight")))
-    return LogisticRegression(weightCol="weight", regParam=0.001, maxIter=40).fit(_hashed(rows))
+    return LogisticRegression(weightCol="weight", regParam=0.001, maxIter=15).fit(_hashed(rows))
 
 
 def find_licences(docs: DataFrame, model: LogisticRegressionModel) -> DataFrame:
