@@ -6,10 +6,11 @@ signatures are compared batch by batch, and a pair is dropped as soon as the
 posterior probability that it is similar enough falls below the chosen miss
 probability. What survives is compared on the full shingle sets.
 
-A group of copies never becomes all of its pairs: exact copies stand for one
-class, the members of a band bucket are first compared with the bucket's least
-id alone, and only members that are still in different components are then
-compared with each other.
+A group of copies never becomes rows for all of its pairs: exact copies stand
+for one class, and the members of a band bucket are first compared with the
+bucket's least id alone. Members that are then still in different components
+are compared with each other inside tasks, block by block, and only links that
+join components come out.
 """
 
 from __future__ import annotations
@@ -33,6 +34,8 @@ BANDS, BAND_VALUES = 20, 5
 # Chance that the comparison of signatures drops a pair that is similar enough.
 MISS_PROBABILITY = 1e-6
 _BATCH = 20  # signature values compared at a time
+# Members, and shingles, of one block; two blocks are compared in a task.
+_BLOCK_MEMBERS, _BLOCK_SHINGLES = 1024, 2 << 20
 
 
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,6 +111,63 @@ def _similar(percent: int):
     return confirm
 
 
+def _common_counts(sets: list[np.ndarray]) -> np.ndarray:
+    """The number of shingles that each two sets share."""
+    owners = np.repeat(np.arange(len(sets)), [len(one) for one in sets])
+    _, which, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = counts > 1  # no others add to a count
+    place = (np.cumsum(shared) - 1)[which]
+    common, columns = np.zeros((len(sets), len(sets)), np.float32), 4096
+    order = np.argsort(place, kind="stable")
+    order = order[shared[which[order]]]
+    edges = np.searchsorted(place[order], np.arange(0, shared.sum() + columns, columns))
+    for i, (start, stop) in enumerate(zip(edges, edges[1:])):
+        has = np.zeros((len(sets), columns), np.float32)
+        has[owners[order[start:stop]], place[order[start:stop]] - i * columns] = 1
+        common += has @ has.T
+    return common.astype(np.int64)
+
+
+def _joining(percent: int, miss: float):
+    """A task that links the components among the members of one or two blocks."""
+    least = least_matches(percent / 100, miss)
+
+    def link(rows: pa.Table) -> pa.Table:
+        ids, component, block = (rows.column(c).to_numpy() for c in ("class", "component", "block"))
+        values = np.frombuffer(b"".join(rows.column("signature").to_pylist()), np.uint32).reshape(len(ids), -1)
+        alive = np.triu(component[:, None] != component, 1)
+        if len(np.unique(block)) > 1:  # pairs within a block are compared in a task of their own
+            alive &= block[:, None] != block
+        matches = np.zeros(alive.shape, np.uint8)
+        for n, wanted in least.items():
+            for one in values[:, n - _BATCH:n].T:
+                matches += one[:, None] == one
+            alive &= matches >= wanted
+            if not alive.any():
+                return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
+        used = np.flatnonzero(alive.any(axis=0) | alive.any(axis=1))
+        sets = shingle_sets([rows.column("text")[i].as_py().encode() for i in used], SHINGLE_WORDS)
+        sizes, common = np.array([len(one) for one in sets]), _common_counts(sets)
+        similar = alive[np.ix_(used, used)] & (100 * common >= percent * (sizes[:, None] + sizes - common))
+        links, root = [], {}
+        for x, y in zip(*(used[side] for side in np.nonzero(similar))):
+            ends = []
+            for one in (component[x], component[y]):
+                while one in root:
+                    one = root[one]
+                ends.append(one)
+            if ends[0] != ends[1]:
+                root[max(ends)] = min(ends)
+                links.append(sorted((int(ids[x]), int(ids[y]))))
+        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()),
+                         "b": pa.array([b for _, b in links], pa.int64())})
+    return link
+
+
+def _texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    return written(semi_join(docs.select("doc_id", "text"), ids, "doc_id").dropDuplicates(["doc_id"]), "texts")
+
+
 def _confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, percent: int, miss: float) -> DataFrame:
     """The pairs of class ids (a < b) that are similar on their full sets."""
     left, right = (classes.select(F.col("class").alias(x), F.col("signature").alias(f"sig_{x}"),
@@ -117,7 +177,7 @@ def _confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, percent: i
         .where(f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)")
         .select("a", "b", "sig_a", "sig_b").mapInArrow(_likely(percent / 100, miss), "a bigint, b bigint"), "likely")
     ids = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = written(semi_join(docs.select("doc_id", "text"), ids, "doc_id").dropDuplicates(["doc_id"]), "texts")
+    texts = _texts_of(docs, ids)
     return written(
         likely.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
         .join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
@@ -152,16 +212,23 @@ def near_duplicate_components(docs: DataFrame, percent: int = 85,
     links = _confirmed(first, classes, docs, percent, miss)
     components = connected_components(links)
 
-    # Members of a bucket that the comparison with its least id left apart.
-    placed = buckets.join(components, buckets["class"] == components["id"], "left").select(
-        "bucket", "class", F.coalesce("component", "class").alias("component"))
-    split = placed.groupBy("bucket").agg(
-        F.min("class").alias("least"), F.min("component").alias("low"), F.max("component").alias("high")
-    ).where("low < high").select("bucket", "least")
-    apart = written(placed.join(split, "bucket").where("class > least"), "apart")
-    x, y = (apart.select("bucket", F.col("class").alias(c), F.col("component").alias(f"of_{c}")) for c in "ab")
-    rest = _confirmed(x.join(y, (x.bucket == y.bucket) & (x.a < y.b) & (x.of_a != y.of_b)).select("a", "b").distinct(),
-                      classes, docs, percent, miss)
+    # Members that the comparison with the least ids of their buckets left apart.
+    placed = buckets.join(shared.select("bucket", F.col("a").alias("first")), "bucket").join(
+        components, F.col("class") == F.col("id"), "left").where("class > first").select(
+        "first", "class", F.coalesce("component", "class").alias("component")).distinct()
+    apart = written(placed.join(classes.select("class", "n_shingles", "signature"), "class"), "apart")
+    split = apart.groupBy("first").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"),
+        F.greatest(F.ceil(F.count(F.lit(1)) / _BLOCK_MEMBERS),
+                   F.ceil(F.sum("n_shingles") / _BLOCK_SHINGLES)).cast("int").alias("blocks"),
+    ).where("low < high").select("first", "blocks")
+    members = apart.join(split, "first").select(
+        "first", "class", "component", "signature", F.pmod(F.hash("class"), F.col("blocks")).alias("block"),
+        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    texts = _texts_of(docs, members.select(F.col("class").alias("doc_id")).distinct())
+    rest = written(members.join(texts, F.col("class") == F.col("doc_id")).groupBy(
+        "first", F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right")).applyInArrow(
+        _joining(percent, miss), "a bigint, b bigint"), "joining")
     if not rest.isEmpty():
         components = connected_components(links.unionByName(rest))
 
