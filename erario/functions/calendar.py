@@ -51,7 +51,7 @@ def version_text(instant) -> Column:
     seconds = F.unix_seconds(as_col(instant)) + F.lit(SOURCE_OFFSET_SECONDS)
     local = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(
         F.lit(0), F.lit(0), F.lit(0), seconds)
-    return F.date_format(local, VERSION_FORMAT)
+    return local.cast("string")
 
 
 def parse_as_of(as_of: str | dt.datetime | None) -> dt.datetime:

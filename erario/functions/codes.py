@@ -40,7 +40,7 @@ _NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 def amount_lenient(value) -> Column:
     """Number published as text; junk, empty text and NULL become NULL."""
-    text = F.regexp_replace(as_col(value), r"^\s+|\s+$", "")
+    text = F.trim(as_col(value))
     return F.when(text.rlike(_NUMBER_PATTERN), text.try_cast("double"))
 
 

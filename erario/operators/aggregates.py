@@ -14,18 +14,19 @@ from pyspark.sql import functions as F
 from erario.schema import MEASURES
 
 
+def exact_sum(amount) -> Column:
+    """Sum of a double amount without rounding residue, whatever the order of the rows.
+
+    Amounts in soles have few decimals; nine keep every one of them unchanged.
+    """
+    amount = F.col(amount) if isinstance(amount, str) else amount
+    return F.sum(amount.cast("decimal(27,9)")).cast("double")
+
+
 def measure_sums(measures=MEASURES, zero_nulls: bool = False) -> list[Column]:
     """SUM of each ledger amount under its report name; all-NULL stays NULL unless ``zero_nulls``."""
     out = []
     for name, source in measures:
-        total = F.sum(F.col(source))
+        total = exact_sum(source)
         out.append((F.coalesce(total, F.lit(0.0)) if zero_nulls else total).alias(name))
     return out
-
-
-def typed_null(data_type: str) -> Column:
-    return F.lit(None).cast(data_type)
-
-
-def count_by(df: DataFrame, keys: list[str], name: str = "filas") -> DataFrame:
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))

@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from erario.functions.codes import key_from_label, key_strip_decimal
 from erario.operators.filters import filter_project_rows, is_national
 from erario.operators.joins import checked_broadcast
-from erario.plans.summaries import SECTOR_SUMMARY_SQL, sector_summary_rows
+from erario.operators.aggregates import exact_sum
+from erario.plans.summaries import sector_summary_rows
 from erario.schema import REGISTER_COLUMNS, STAMP_COLUMN
 from erario.sources.ledger import Ledger
-from erario.sources.catalog import REGISTER_CATALOG_SQL
 from erario.sources.registers import Registers
 from erario.sources.tables import Tables
 
@@ -38,7 +38,7 @@ def active_keys(project_rows: DataFrame) -> DataFrame:
                                 F.coalesce(F.col("pim"), F.lit(0.0)).alias("pim"),
                                 F.coalesce(F.col("devengado"), F.lit(0.0)).alias("devengado"))
     return (keyed.where(F.col("cui").isNotNull())
-            .groupBy("cui").agg(F.sum("pim").alias("pim"), F.sum("devengado").alias("devengado"))
+            .groupBy("cui").agg(exact_sum("pim").alias("pim"), exact_sum("devengado").alias("devengado"))
             .where((F.col("pim") > 0) | (F.col("devengado") > 0)))
 
 
@@ -62,7 +62,9 @@ def semi_register(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 def stale_by_dependency(registers: Registers, state: DataFrame, fingerprint: DataFrame,
                         existing=None, forced: bool = False) -> DataFrame:
-    """Per register: stale unless version, key fingerprint and output are unchanged.
+    """Per known register: stale unless version, key fingerprint and output are unchanged.
+
+    A register without a file yet has no source version and is stale.
 
     ``existing`` lists the registers whose extract exists; by default every
     register with a stored state row.
@@ -71,7 +73,8 @@ def stale_by_dependency(registers: Registers, state: DataFrame, fingerprint: Dat
         F.col("item").alias("dataset"), F.col("version").alias("stored_version"),
         F.col("fingerprint").alias("stored_fingerprint"))
     present = F.lit(True) if existing is None else F.col("dataset").isin(list(existing))
-    catalog = registers.catalog.select("dataset", F.col("version").alias("source_version"))
+    catalog = registers.known.join(
+        registers.catalog.select("dataset", F.col("version").alias("source_version")), "dataset", "left")
     joined = catalog.join(F.broadcast(stored), "dataset", "left")
     # The fingerprint is a single row; compare against its value.
     current = fingerprint.select("huella").first()
@@ -161,48 +164,6 @@ def agg_extract_profile(spark: SparkSession, root: str, as_of=None) -> DataFrame
     return extract_profile(register_extracts(spark, root, as_of))
 
 
-# Reference SQL (DuckDB dialect) at the default parameters.
-PROJECT_ROWS_SQL = f"""
-SELECT * FROM ({SECTOR_SUMMARY_SQL})
-WHERE nivel_detalle = 'Detalle MINEM' AND tipo_act_proy_nombre = 'PROYECTO' AND ano_eje = 2026
-  AND substr(pliego, 1, 3) IN ('016')
-"""
-
-ACTIVE_KEYS_SQL = f"""
-SELECT cui, sum(pim) AS pim, sum(devengado) AS devengado FROM (
-    SELECT nullif(regexp_extract(producto_proyecto, '^([0-9]{{7}})', 1), '') AS cui,
-           coalesce(pim, 0) AS pim, coalesce(devengado, 0) AS devengado
-    FROM ({PROJECT_ROWS_SQL})
-) WHERE cui IS NOT NULL
-GROUP BY cui HAVING sum(pim) > 0 OR sum(devengado) > 0
-"""
-
-KEY_FINGERPRINT_SQL = f"""
-SELECT count(DISTINCT cui) AS n_cuis, md5(coalesce(string_agg(cui, ',' ORDER BY cui), '')) AS huella
-FROM ({ACTIVE_KEYS_SQL})
-"""
-
-_REGISTER_COLUMNS_SQL = ", ".join("i." + c for c in REGISTER_COLUMNS)
-
-REGISTER_EXTRACTS_SQL = f"""
-WITH keys AS ({ACTIVE_KEYS_SQL}), reg AS ({REGISTER_CATALOG_SQL})
-SELECT r.dataset, {_REGISTER_COLUMNS_SQL}, r.version AS fecha_actualizacion_archivo
-FROM inversiones i JOIN reg r ON i.file_id = r.file_id
-WHERE regexp_replace(trim(i.codigo_unico), '\\.0+$', '') IN (SELECT cui FROM keys)
-"""
-
-SEMI_REGISTER_SQL = f"""
-WITH keys AS ({ACTIVE_KEYS_SQL})
-SELECT {_REGISTER_COLUMNS_SQL}, i.file_id FROM inversiones i
-WHERE regexp_replace(trim(i.codigo_unico), '\\.0+$', '') IN (SELECT cui FROM keys)
-"""
-
-EXTRACT_PROFILE_SQL = f"""
-SELECT dataset, count(*) AS filas, count(DISTINCT codigo_unico) AS cuis
-FROM ({REGISTER_EXTRACTS_SQL}) GROUP BY dataset
-"""
-
-
 def run_register_extracts(spark: SparkSession, root: str, out_dir: str, as_of=None, forced: bool = False,
                           state=None) -> DataFrame:
     """Write one CSV extract (with byte-order mark) per stale register, then record them.
@@ -236,7 +197,7 @@ def run_register_extracts(spark: SparkSession, root: str, out_dir: str, as_of=No
             processed.append(decision.dataset)
             status.append((decision.dataset, decision.source_version, "extracted", None, None))
         except Exception as error:
-            status.append((decision.dataset, decision.source_version, "failed", 0, str(error)[:500]))
+            status.append((decision.dataset, decision.source_version, "failed", 0, str(error)))
     if processed:
         from erario.plans.bookkeeping import register_updates
         updates = register_updates(registers, processed, fingerprint)

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario.functions.labels import code_name_label
-from erario.operators.aggregates import measure_sums
+from erario.operators.aggregates import exact_sum, measure_sums
 from erario.operators.filters import (
     FINANCE_SECTOR, FOCUS_SECTOR, PENSION_PATTERN, is_national, matches_pattern,
 )
@@ -31,8 +31,7 @@ from erario.schema import (
     ENTITY_SUMMARY_COLUMNS, MEASURES, SECTOR_LABELS, SECTOR_MEASURES,
     SECTOR_SUMMARY_COLUMNS, STAMP_COLUMN,
 )
-from erario.sources.catalog import SOURCE_CATALOG_SQL
-from erario.sources.ledger import CURRENT_ROWS_CTE, LEDGER_COLUMNS_SQL, Ledger
+from erario.sources.ledger import Ledger
 
 RANKING = "Ranking Sectores"
 FOCUS_DETAIL = "Detalle MINEM"
@@ -209,12 +208,12 @@ def tier_reconciliation(national: DataFrame, summary: DataFrame) -> DataFrame:
     no_sector = F.col("sector_nombre").isNull()
     ledger = national.groupBy("ano_eje").agg(
         F.count(F.lit(1)).alias("filas"),
-        F.coalesce(F.sum("monto_pim"), zero).alias("pim_total"),
-        F.coalesce(F.sum(F.when(no_sector, F.col("monto_pim"))), zero).alias("pim_sin_sector"),
-        F.coalesce(F.sum("monto_devengado"), zero).alias("dev_total"),
-        F.coalesce(F.sum(F.when(no_sector, F.col("monto_devengado"))), zero).alias("dev_sin_sector"))
-    tiers = summary.groupBy("ano_eje").agg(F.coalesce(F.sum("pim"), zero).alias("pim_tiers"),
-                                           F.coalesce(F.sum("devengado"), zero).alias("dev_tiers"))
+        F.coalesce(exact_sum("monto_pim"), zero).alias("pim_total"),
+        F.coalesce(exact_sum(F.when(no_sector, F.col("monto_pim"))), zero).alias("pim_sin_sector"),
+        F.coalesce(exact_sum("monto_devengado"), zero).alias("dev_total"),
+        F.coalesce(exact_sum(F.when(no_sector, F.col("monto_devengado"))), zero).alias("dev_sin_sector"))
+    tiers = summary.groupBy("ano_eje").agg(F.coalesce(exact_sum("pim"), zero).alias("pim_tiers"),
+                                           F.coalesce(exact_sum("devengado"), zero).alias("dev_tiers"))
     return (ledger.join(tiers, "ano_eje", "left")
             .select("ano_eje", "filas", "pim_total", F.coalesce("pim_tiers", zero).alias("pim_tiers"),
                     "pim_sin_sector", "dev_total", F.coalesce("dev_tiers", zero).alias("dev_tiers"),
@@ -241,101 +240,6 @@ def sorted_sector_summary(spark: SparkSession, root: str, as_of=None) -> DataFra
     return sort_sector_summary(sector_summary(spark, root, as_of))
 
 
-# Reference SQL (DuckDB dialect) of both summaries at the default parameters.
-# Labels use the || operator so a NULL part makes the label NULL.
-_SECTOR_LABELS_SQL = """
-    sector_nombre,
-    trim(pliego) || '. ' || pliego_nombre AS pliego,
-    trim(ejecutora) || '. ' || ejecutora_nombre AS ejecutora,
-    tipo_act_proy_nombre,
-    trim(tipo_transaccion) || '.' || trim(generica) || '.' || generica_nombre AS generica,
-    trim(fuente_financiamiento) || '. ' || fuente_financiamiento_nombre AS fuente_financiamiento,
-    rubro, rubro_nombre, finalidad,
-    CASE WHEN trim(tipo_act_proy_nombre) = 'PROYECTO'
-         THEN trim(producto_proyecto) || '. ' || producto_proyecto_nombre END AS producto_proyecto,
-    actividad_accion_obra, actividad_accion_obra_nombre,
-    trim(programa_ppto) || '. ' || programa_ppto_nombre AS programa_ppto,
-    sec_func,
-    concat_ws('.', tipo_transaccion, generica, subgenerica, subgenerica_det,
-              especifica, especifica_det, especifica_det_nombre) AS clasificador,
-    ano_eje, mes_eje,
-    CASE mes_eje WHEN 1 THEN 'Ene' WHEN 2 THEN 'Feb' WHEN 3 THEN 'Mar' WHEN 4 THEN 'Abr'
-        WHEN 5 THEN 'May' WHEN 6 THEN 'Jun' WHEN 7 THEN 'Jul' WHEN 8 THEN 'Ago'
-        WHEN 9 THEN 'Set' WHEN 10 THEN 'Oct' WHEN 11 THEN 'Nov' WHEN 12 THEN 'Dic'
-        ELSE 'Sin mes' END AS mes,
-    CASE WHEN mes_eje BETWEEN 1 AND 12 THEN make_date(ano_eje, mes_eje, 1) END AS fecha,
-    monto_pia, monto_pim, monto_certificado, monto_comprometido_anual,
-    monto_comprometido, monto_devengado, monto_girado
-"""
-
-SECTOR_SUMMARY_SQL = CURRENT_ROWS_CTE + f""",
-national AS (SELECT * FROM current_rows WHERE nivel_gobierno = 'E'),
-labelled AS (SELECT {_SECTOR_LABELS_SQL} FROM national WHERE sector_nombre = 'ENERGIA Y MINAS')
-SELECT 'Ranking Sectores' AS nivel_detalle, sector_nombre, NULL::VARCHAR AS pliego,
-       NULL::VARCHAR AS ejecutora, tipo_act_proy_nombre, NULL::VARCHAR AS generica,
-       NULL::VARCHAR AS fuente_financiamiento, NULL::VARCHAR AS rubro, NULL::VARCHAR AS rubro_nombre,
-       NULL::VARCHAR AS producto_proyecto, NULL::VARCHAR AS actividad_accion_obra,
-       NULL::VARCHAR AS actividad_accion_obra_nombre, NULL::VARCHAR AS programa_ppto,
-       NULL::VARCHAR AS sec_func, NULL::VARCHAR AS clasificador, ano_eje,
-       NULL::INTEGER AS mes_eje, NULL::VARCHAR AS mes,
-       sum(monto_pia) AS pia, sum(monto_pim) AS pim, sum(monto_certificado) AS certificado,
-       sum(monto_comprometido_anual) AS comp_anual, sum(monto_comprometido) AS comprometido,
-       sum(monto_devengado) AS devengado
-FROM national WHERE sector_nombre <> 'ENERGIA Y MINAS'
-GROUP BY sector_nombre, tipo_act_proy_nombre, ano_eje
-UNION ALL
-SELECT 'Detalle MINEM', sector_nombre, pliego, ejecutora, tipo_act_proy_nombre, generica,
-       fuente_financiamiento, rubro, rubro_nombre, producto_proyecto, actividad_accion_obra,
-       actividad_accion_obra_nombre, programa_ppto, sec_func, clasificador, ano_eje, mes_eje, mes,
-       sum(monto_pia), sum(monto_pim), sum(monto_certificado), sum(monto_comprometido_anual),
-       sum(monto_comprometido), sum(monto_devengado)
-FROM labelled
-GROUP BY sector_nombre, pliego, ejecutora, tipo_act_proy_nombre, generica, fuente_financiamiento,
-         rubro, rubro_nombre, producto_proyecto, actividad_accion_obra,
-         actividad_accion_obra_nombre, programa_ppto, sec_func, clasificador, ano_eje, mes_eje, mes
-"""
-
-ENTITY_SUMMARY_SQL = CURRENT_ROWS_CTE + f""",
-national AS (SELECT * FROM current_rows WHERE nivel_gobierno = 'E'),
-pension AS (SELECT {_SECTOR_LABELS_SQL} FROM national
-            WHERE sector_nombre = 'ECONOMIA Y FINANZAS'
-              AND pliego_nombre ILIKE '%NORMALIZACION PREVISIONAL%')
-SELECT 'Ranking Sectores' AS nivel_detalle, sector_nombre, NULL::VARCHAR AS pliego,
-       NULL::VARCHAR AS ejecutora, NULL::VARCHAR AS tipo_act_proy_nombre, NULL::VARCHAR AS generica,
-       NULL::VARCHAR AS fuente_financiamiento, NULL::VARCHAR AS rubro, NULL::VARCHAR AS rubro_nombre,
-       NULL::VARCHAR AS finalidad, NULL::VARCHAR AS producto_proyecto,
-       NULL::VARCHAR AS actividad_accion_obra, NULL::VARCHAR AS actividad_accion_obra_nombre,
-       NULL::VARCHAR AS programa_ppto, NULL::VARCHAR AS sec_func, NULL::VARCHAR AS clasificador,
-       ano_eje, NULL::INTEGER AS mes_eje, NULL::VARCHAR AS mes, NULL::DATE AS fecha,
-       sum(monto_pia) AS pia, sum(monto_pim) AS pim, sum(monto_certificado) AS certificado,
-       sum(monto_comprometido_anual) AS comp_anual, sum(monto_comprometido) AS comprometido,
-       sum(monto_devengado) AS devengado, sum(monto_girado) AS girado
-FROM national WHERE sector_nombre <> 'ECONOMIA Y FINANZAS'
-GROUP BY sector_nombre, ano_eje
-UNION ALL
-SELECT 'Detalle Pliegos ECOFIN', sector_nombre, trim(pliego) || '. ' || pliego_nombre,
-       trim(ejecutora) || '. ' || ejecutora_nombre, NULL, NULL, NULL, NULL, NULL, NULL, NULL,
-       NULL, NULL, NULL, NULL, NULL, ano_eje, NULL, NULL, NULL,
-       sum(monto_pia), sum(monto_pim), sum(monto_certificado), sum(monto_comprometido_anual),
-       sum(monto_comprometido), sum(monto_devengado), sum(monto_girado)
-FROM national
-WHERE sector_nombre = 'ECONOMIA Y FINANZAS' AND pliego_nombre NOT ILIKE '%NORMALIZACION PREVISIONAL%'
-GROUP BY sector_nombre, ano_eje, pliego, pliego_nombre, ejecutora, ejecutora_nombre
-UNION ALL
-SELECT 'Detalle ONP', 'ECONOMIA Y FINANZAS', pliego, ejecutora, tipo_act_proy_nombre, generica,
-       fuente_financiamiento, rubro, rubro_nombre, finalidad, producto_proyecto,
-       actividad_accion_obra, actividad_accion_obra_nombre, programa_ppto, sec_func, clasificador,
-       ano_eje, mes_eje, mes, fecha,
-       sum(monto_pia), sum(monto_pim), sum(monto_certificado), sum(monto_comprometido_anual),
-       sum(monto_comprometido), sum(monto_devengado), sum(monto_girado)
-FROM pension
-GROUP BY pliego, ejecutora, tipo_act_proy_nombre, generica, fuente_financiamiento, rubro,
-         rubro_nombre, finalidad, producto_proyecto, actividad_accion_obra,
-         actividad_accion_obra_nombre, programa_ppto, sec_func, clasificador, ano_eje, mes_eje,
-         mes, fecha
-"""
-
-
 def _national(spark: SparkSession, root: str, as_of=None, years=None) -> tuple[Ledger, DataFrame]:
     ledger = Ledger.open(spark, root, as_of)
     return ledger, ledger.current(years=years).where(is_national())
@@ -405,95 +309,6 @@ def tier_reconciliation_at(spark: SparkSession, root: str, as_of=None) -> DataFr
     return tier_reconciliation(national, sector_summary_rows(national))
 
 
-SPLIT_FOCUS_SQL = CURRENT_ROWS_CTE + f"""
-SELECT CASE WHEN sector_nombre = 'ENERGIA Y MINAS' THEN 'focus' ELSE 'peer' END AS side,
-       {LEDGER_COLUMNS_SQL}
-FROM current_rows WHERE nivel_gobierno = 'E' AND sector_nombre IS NOT NULL
-"""
-
-SPLIT_PATTERN_SQL = CURRENT_ROWS_CTE + f"""
-SELECT CASE WHEN pliego_nombre ILIKE '%NORMALIZACION PREVISIONAL%' THEN 'match' ELSE 'rest' END AS side,
-       {LEDGER_COLUMNS_SQL}
-FROM current_rows
-WHERE nivel_gobierno = 'E' AND sector_nombre = 'ECONOMIA Y FINANZAS' AND pliego_nombre IS NOT NULL
-"""
-
-PROJECT_LABELS_SQL = CURRENT_ROWS_CTE + f"""
-SELECT {_SECTOR_LABELS_SQL} FROM current_rows WHERE nivel_gobierno = 'E'
-"""
-
 _SUMS7 = """sum(monto_pia) AS pia, sum(monto_pim) AS pim, sum(monto_certificado) AS certificado,
        sum(monto_comprometido_anual) AS comp_anual, sum(monto_comprometido) AS comprometido,
        sum(monto_devengado) AS devengado, sum(monto_girado) AS girado"""
-
-PEER_SECTORS_SQL = CURRENT_ROWS_CTE + f""",
-national AS (SELECT * FROM current_rows WHERE nivel_gobierno = 'E')
-SELECT 'minem' AS view, sector_nombre, tipo_act_proy_nombre, ano_eje, {_SUMS7}
-FROM national WHERE sector_nombre <> 'ENERGIA Y MINAS'
-GROUP BY sector_nombre, tipo_act_proy_nombre, ano_eje
-UNION ALL
-SELECT 'ecofin', sector_nombre, NULL, ano_eje, {_SUMS7}
-FROM national WHERE sector_nombre <> 'ECONOMIA Y FINANZAS'
-GROUP BY sector_nombre, ano_eje
-"""
-
-UNITS_SQL = CURRENT_ROWS_CTE + f"""
-SELECT ano_eje, trim(pliego) || '. ' || pliego_nombre AS pliego,
-       trim(ejecutora) || '. ' || ejecutora_nombre AS ejecutora, {_SUMS7}
-FROM current_rows
-WHERE nivel_gobierno = 'E' AND sector_nombre = 'ECONOMIA Y FINANZAS'
-  AND pliego_nombre NOT ILIKE '%NORMALIZACION PREVISIONAL%'
-GROUP BY ano_eje, pliego, pliego_nombre, ejecutora, ejecutora_nombre
-"""
-
-MONTHLY_DETAIL_SQL = f"""
-SELECT nivel_detalle, sector_nombre, pliego, ejecutora, tipo_act_proy_nombre, generica,
-       fuente_financiamiento, rubro, rubro_nombre, NULL::VARCHAR AS finalidad, producto_proyecto,
-       actividad_accion_obra, actividad_accion_obra_nombre, programa_ppto, sec_func, clasificador,
-       ano_eje, mes_eje, mes, NULL::DATE AS fecha, pia, pim, certificado, comp_anual, comprometido,
-       devengado, NULL::DOUBLE AS girado
-FROM ({SECTOR_SUMMARY_SQL}) WHERE nivel_detalle = 'Detalle MINEM'
-UNION ALL
-SELECT * FROM ({ENTITY_SUMMARY_SQL}) WHERE nivel_detalle = 'Detalle ONP'
-"""
-
-UNION_YEARS_SQL = f"SELECT * FROM ({SECTOR_SUMMARY_SQL}) WHERE ano_eje IN (2024, 2025, 2026)"
-
-TIER_COUNTS_SQL = f"""
-SELECT 'sector' AS report, nivel_detalle, ano_eje, count(*) AS filas FROM ({SECTOR_SUMMARY_SQL})
-GROUP BY nivel_detalle, ano_eje
-UNION ALL
-SELECT 'entity', nivel_detalle, ano_eje, count(*) FROM ({ENTITY_SUMMARY_SQL})
-GROUP BY nivel_detalle, ano_eje
-"""
-
-GATE_REQUIRED_TIERS_SQL = f"""
-WITH years AS ({SOURCE_CATALOG_SQL}),
-required AS (
-    SELECT ano_eje, unnest(['Detalle MINEM', 'Detalle ONP']) AS nivel_detalle
-    FROM years WHERE ano_eje BETWEEN 2020 AND 2026
-),
-present AS (
-    SELECT DISTINCT ano_eje, nivel_detalle FROM ({SECTOR_SUMMARY_SQL}) WHERE nivel_detalle = 'Detalle MINEM'
-    UNION SELECT DISTINCT ano_eje, nivel_detalle FROM ({ENTITY_SUMMARY_SQL}) WHERE nivel_detalle = 'Detalle ONP'
-)
-SELECT r.ano_eje, r.nivel_detalle FROM required r
-WHERE NOT EXISTS (SELECT 1 FROM present p WHERE p.ano_eje = r.ano_eje AND p.nivel_detalle = r.nivel_detalle)
-"""
-
-TIER_RECONCILIATION_SQL = CURRENT_ROWS_CTE + f""",
-ledger AS (
-    SELECT ano_eje, count(*) AS filas, coalesce(sum(monto_pim), 0) AS pim_total,
-           coalesce(sum(monto_pim) FILTER (WHERE sector_nombre IS NULL), 0) AS pim_sin_sector,
-           coalesce(sum(monto_devengado), 0) AS dev_total,
-           coalesce(sum(monto_devengado) FILTER (WHERE sector_nombre IS NULL), 0) AS dev_sin_sector
-    FROM current_rows WHERE nivel_gobierno = 'E' GROUP BY ano_eje
-),
-tiers AS (
-    SELECT ano_eje, coalesce(sum(pim), 0) AS pim_tiers, coalesce(sum(devengado), 0) AS dev_tiers
-    FROM ({SECTOR_SUMMARY_SQL}) GROUP BY ano_eje
-)
-SELECT l.ano_eje, l.filas, l.pim_total, coalesce(t.pim_tiers, 0), l.pim_sin_sector,
-       l.dev_total, coalesce(t.dev_tiers, 0), l.dev_sin_sector
-FROM ledger l LEFT JOIN tiers t ON l.ano_eje = t.ano_eje
-"""

@@ -11,14 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erario.operators.aggregates import measure_sums
+from erario.operators.aggregates import exact_sum, measure_sums
 from erario.operators.filters import (
     DONATIONS_ITEM, TRANSFER_PURPOSE, chain_flag, funding_flag, is_purpose, is_regional,
 )
 from erario.operators.labelling import regional_layout
 from erario.schema import AMOUNT_COLUMNS, MEASURES, REGIONAL_COLUMNS, REGIONAL_LABELS, STAMP_COLUMN
 from erario.sources.ledger import (
-    CURRENT_ROWS_CTE, LEDGER_COLUMNS_SQL, REQUIRED_LEDGER_COLUMN, Ledger, conform,
+    REQUIRED_LEDGER_COLUMN, Ledger, conform,
 )
 from erario.sources.tables import Tables
 
@@ -71,8 +71,8 @@ def sort_regional(report: DataFrame) -> DataFrame:
 def entity_totals(report: DataFrame) -> DataFrame:
     """PIM and accrued per year and government; NULL amounts count as 0, NULL gore is a group."""
     return report.groupBy("ano_eje", "gore").agg(
-        F.coalesce(F.sum("pim"), F.lit(0.0)).alias("pim"),
-        F.coalesce(F.sum("devengado"), F.lit(0.0)).alias("devengado"))
+        F.coalesce(exact_sum("pim"), F.lit(0.0)).alias("pim"),
+        F.coalesce(exact_sum("devengado"), F.lit(0.0)).alias("devengado"))
 
 
 def sort_diagnostics(totals: DataFrame) -> DataFrame:
@@ -86,10 +86,10 @@ def control_totals(report: DataFrame) -> DataFrame:
     return report.groupBy("ano_eje").agg(
         F.count(F.lit(1)).alias("filas"),
         F.count_distinct("gore").alias("gores"),
-        F.coalesce(F.sum("pim"), F.lit(0.0)).alias("pim"),
-        F.coalesce(F.sum("devengado"), F.lit(0.0)).alias("devengado"),
-        F.sum(F.when(F.col("cadena_completa") == 1, pim).otherwise(F.lit(0.0))).alias("pim_cadena"),
-        F.sum(F.when(F.col("es_dyt") == 1, pim).otherwise(F.lit(0.0))).alias("pim_dyt"))
+        F.coalesce(exact_sum("pim"), F.lit(0.0)).alias("pim"),
+        F.coalesce(exact_sum("devengado"), F.lit(0.0)).alias("devengado"),
+        exact_sum(F.when(F.col("cadena_completa") == 1, pim).otherwise(F.lit(0.0))).alias("pim_cadena"),
+        exact_sum(F.when(F.col("es_dyt") == 1, pim).otherwise(F.lit(0.0))).alias("pim_dyt"))
 
 
 def stored_versions(stored: DataFrame) -> DataFrame:
@@ -171,112 +171,6 @@ def sort_diagnostics_at(spark: SparkSession, root: str, as_of=None) -> DataFrame
 
 # Reference SQL (DuckDB dialect) at the default parameters. The code chain
 # test skips chain columns the file's header lacks.
-_STRIP = "nullif(ltrim(trim({}), '0'), '')"
-_CHAIN_SQL = " AND ".join(
-    f"(NOT list_contains(_header, '{c}') OR coalesce({_STRIP.format(c)} = '{v}', false))"
-    for c, v in {"programa_ppto": "9001", "producto_proyecto": "3999999",
-                 "actividad_accion_obra": "5000001", "funcion": "3",
-                 "division_funcional": "4", "grupo_funcional": "5"}.items())
-REGIONAL_SCOPE_SQL = CURRENT_ROWS_CTE + f""",
-scoped AS (
-    SELECT * FROM current_rows
-    WHERE trim(nivel_gobierno) = 'R' AND {_STRIP.format("finalidad")} = '44672'
-      AND list_contains(_header, 'finalidad')
-)
-"""
-_REGIONAL_SELECT_SQL = f"""
-    ano_eje,
-    trim(pliego) || '. ' || pliego_nombre AS gore,
-    departamento_ejecutora_nombre AS departamento,
-    trim(sec_ejec) AS sec_ejec,
-    trim(ejecutora) || '. ' || ejecutora_nombre AS ejecutora,
-    trim(programa_ppto) || '. ' || programa_ppto_nombre AS categoria_pptal,
-    trim(producto_proyecto) || '. ' || producto_proyecto_nombre AS producto,
-    trim(actividad_accion_obra) || '. ' || actividad_accion_obra_nombre AS actividad,
-    trim(funcion) || '. ' || funcion_nombre AS funcion,
-    trim(division_funcional) || '. ' || division_funcional_nombre AS division_funcional,
-    trim(grupo_funcional) || '. ' || grupo_funcional_nombre AS grupo_funcional,
-    trim(sec_func) AS sec_func, trim(meta) AS meta, trim(finalidad) AS finalidad, meta_nombre,
-    trim(fuente_financiamiento) || '. ' || fuente_financiamiento_nombre AS fuente_financiamiento,
-    trim(rubro) AS rubro, rubro_nombre,
-    trim(tipo_transaccion) || '.' || trim(generica) || '.' || generica_nombre AS generica,
-    concat_ws('.', tipo_transaccion, generica, subgenerica, subgenerica_det, especifica,
-              especifica_det, especifica_det_nombre) AS clasificador,
-    CASE WHEN {_CHAIN_SQL} THEN 1 ELSE 0 END AS cadena_completa,
-    CASE WHEN {_STRIP.format("rubro")} = '13' THEN 1 ELSE 0 END AS es_dyt,
-    coalesce(mes_eje, 0) AS mes_eje,
-    CASE coalesce(mes_eje, 0) WHEN 1 THEN 'Ene' WHEN 2 THEN 'Feb' WHEN 3 THEN 'Mar'
-        WHEN 4 THEN 'Abr' WHEN 5 THEN 'May' WHEN 6 THEN 'Jun' WHEN 7 THEN 'Jul' WHEN 8 THEN 'Ago'
-        WHEN 9 THEN 'Set' WHEN 10 THEN 'Oct' WHEN 11 THEN 'Nov' WHEN 12 THEN 'Dic'
-        ELSE 'Sin mes' END AS mes,
-    sum(monto_pia) AS pia, sum(monto_pim) AS pim, sum(monto_certificado) AS certificado,
-    sum(monto_comprometido_anual) AS comp_anual, sum(monto_comprometido) AS comprometido,
-    sum(monto_devengado) AS devengado, sum(monto_girado) AS girado
-"""
-FLAGGED_DETAIL_SQL = REGIONAL_SCOPE_SQL + f"SELECT {_REGIONAL_SELECT_SQL} FROM scoped GROUP BY ALL"
-
-REGIONAL_TRANSFERS_SQL = REGIONAL_SCOPE_SQL + f"""
-SELECT {_REGIONAL_SELECT_SQL}, _version AS fecha_actualizacion_archivo
-FROM scoped WHERE ano_eje = 2026 GROUP BY ALL
-"""
-
-REGIONAL_TRANSFERS_BACKFILL_SQL = REGIONAL_SCOPE_SQL + f"""
-SELECT {_REGIONAL_SELECT_SQL}, _version AS fecha_actualizacion_archivo
-FROM scoped WHERE ano_eje BETWEEN 2020 AND 2026 GROUP BY ALL
-"""
-
-ENTITY_TOTALS_SQL = f"""
-SELECT ano_eje, gore, coalesce(sum(pim), 0) AS pim, coalesce(sum(devengado), 0) AS devengado
-FROM ({FLAGGED_DETAIL_SQL}) GROUP BY ano_eje, gore
-"""
-
-CONTROL_TOTALS_SQL = f"""
-SELECT ano_eje, count(*) AS filas, count(DISTINCT gore) AS gores,
-       coalesce(sum(pim), 0) AS pim, coalesce(sum(devengado), 0) AS devengado,
-       sum(CASE WHEN cadena_completa = 1 THEN coalesce(pim, 0) ELSE 0 END) AS pim_cadena,
-       sum(CASE WHEN es_dyt = 1 THEN coalesce(pim, 0) ELSE 0 END) AS pim_dyt
-FROM ({FLAGGED_DETAIL_SQL}) GROUP BY ano_eje
-"""
-
-FILTER_CODE_SQL = CURRENT_ROWS_CTE + f"""
-SELECT {LEDGER_COLUMNS_SQL} FROM current_rows WHERE {_STRIP.format("finalidad")} = '44672'
-"""
-
-FLAG_CODE_CHAIN_SQL = REGIONAL_SCOPE_SQL.replace("AND list_contains(_header, 'finalidad')", "") + f"""
-SELECT {LEDGER_COLUMNS_SQL}, file_id, CASE WHEN {_CHAIN_SQL} THEN 1 ELSE 0 END AS cadena_completa
-FROM scoped
-"""
-
-FLAG_FUNDING_SQL = REGIONAL_SCOPE_SQL.replace("AND list_contains(_header, 'finalidad')", "") + f"""
-SELECT {LEDGER_COLUMNS_SQL}, CASE WHEN {_STRIP.format("rubro")} = '13' THEN 1 ELSE 0 END AS es_dyt
-FROM scoped
-"""
-
-PROJECT_LABELS_REGIONAL_SQL = CURRENT_ROWS_CTE + """
-SELECT ano_eje, trim(pliego) || '. ' || pliego_nombre AS gore,
-    departamento_ejecutora_nombre AS departamento, trim(sec_ejec) AS sec_ejec,
-    trim(ejecutora) || '. ' || ejecutora_nombre AS ejecutora,
-    trim(programa_ppto) || '. ' || programa_ppto_nombre AS categoria_pptal,
-    trim(producto_proyecto) || '. ' || producto_proyecto_nombre AS producto,
-    trim(actividad_accion_obra) || '. ' || actividad_accion_obra_nombre AS actividad,
-    trim(funcion) || '. ' || funcion_nombre AS funcion,
-    trim(division_funcional) || '. ' || division_funcional_nombre AS division_funcional,
-    trim(grupo_funcional) || '. ' || grupo_funcional_nombre AS grupo_funcional,
-    trim(sec_func) AS sec_func, trim(meta) AS meta, trim(finalidad) AS finalidad, meta_nombre,
-    trim(fuente_financiamiento) || '. ' || fuente_financiamiento_nombre AS fuente_financiamiento,
-    trim(rubro) AS rubro, rubro_nombre,
-    trim(tipo_transaccion) || '.' || trim(generica) || '.' || generica_nombre AS generica,
-    concat_ws('.', tipo_transaccion, generica, subgenerica, subgenerica_det, especifica,
-              especifica_det, especifica_det_nombre) AS clasificador,
-    coalesce(mes_eje, 0) AS mes_eje,
-    CASE coalesce(mes_eje, 0) WHEN 1 THEN 'Ene' WHEN 2 THEN 'Feb' WHEN 3 THEN 'Mar'
-        WHEN 4 THEN 'Abr' WHEN 5 THEN 'May' WHEN 6 THEN 'Jun' WHEN 7 THEN 'Jul' WHEN 8 THEN 'Ago'
-        WHEN 9 THEN 'Set' WHEN 10 THEN 'Oct' WHEN 11 THEN 'Nov' WHEN 12 THEN 'Dic'
-        ELSE 'Sin mes' END AS mes,
-    monto_pia, monto_pim, monto_certificado, monto_comprometido_anual, monto_comprometido,
-    monto_devengado, monto_girado
-FROM current_rows WHERE trim(nivel_gobierno) = 'R'
-"""
 
 
 class FailedYears(RuntimeError):
@@ -357,9 +251,9 @@ def transfer_reconciliation(ledger: Ledger, years=None, per_government: float =
     expected = float(per_government) * governments
     totals = rows.where(regional | ministry).groupBy("ano_eje").agg(
         F.count_distinct(F.when(regional, code_name_label("pliego", "pliego_nombre"))).alias("gores"),
-        F.coalesce(F.sum(F.when(regional, F.col("monto_pim"))), zero).alias("pim_gores"),
-        F.coalesce(F.sum(F.when(regional, F.col("monto_devengado"))), zero).alias("devengado_gores"),
-        F.coalesce(F.sum(F.when(ministry, F.col("monto_devengado"))), zero).alias("devengado_ministerio"))
+        F.coalesce(exact_sum(F.when(regional, F.col("monto_pim"))), zero).alias("pim_gores"),
+        F.coalesce(exact_sum(F.when(regional, F.col("monto_devengado"))), zero).alias("devengado_gores"),
+        F.coalesce(exact_sum(F.when(ministry, F.col("monto_devengado"))), zero).alias("devengado_ministerio"))
     return totals.select(
         "ano_eje", "gores", "pim_gores", "devengado_gores", "devengado_ministerio",
         F.lit(expected).alias("esperado"),

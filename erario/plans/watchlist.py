@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from erario.functions.calendar import local_date, parse_as_of
 from erario.functions.codes import code_from_number
+from erario.operators.aggregates import exact_sum
 from erario.operators.filters import DONATIONS_ITEM, is_item
 from erario.operators.joins import anti_join, semi_join
 from erario.schema import LINE_KEY, STAMP_COLUMN, WATCHLIST_DIMENSIONS
@@ -59,13 +60,13 @@ def watchlist_rows(rows: DataFrame, codes: DataFrame, item: str = DONATIONS_ITEM
 def line_collapse(rows: DataFrame) -> DataFrame:
     """Per budget line: largest modified budget and summed accrued spending."""
     return rows.groupBy(*LINE_KEY).agg(F.max("monto_pim").alias("pim_linea"),
-                                       F.sum("monto_devengado").alias("devengado_linea"))
+                                       exact_sum("monto_devengado").alias("devengado_linea"))
 
 
 def line_rollup(lines: DataFrame) -> DataFrame:
     """Collapsed lines summed to the 28 report dimensions."""
     return lines.groupBy(*WATCHLIST_DIMENSIONS).agg(
-        F.sum("pim_linea").alias("monto_pim"), F.sum("devengado_linea").alias("monto_devengado"))
+        exact_sum("pim_linea").alias("monto_pim"), exact_sum("devengado_linea").alias("monto_devengado"))
 
 
 def unmatched_codes(codes: DataFrame, matched_rows: DataFrame) -> DataFrame:

@@ -27,8 +27,8 @@ _CSV_OPTIONS = {
 
 
 def plain_number(column) -> F.Column:
-    """A double as plain decimal text ('12345678.9', never '1.23456789E7')."""
-    text = F.col(column).cast("decimal(38,9)").cast("string")
+    """A double as plain decimal text with all its digits ('12345678.9', never '1.23456789E7')."""
+    text = F.col(column).cast("string").cast("decimal(38,18)").cast("string")
     trimmed = F.regexp_replace(F.regexp_replace(text, r"0+$", ""), r"\.$", ".0")
     return F.when(F.col(column).isNotNull(), trimmed)
 

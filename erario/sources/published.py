@@ -16,7 +16,7 @@ def read_published(spark: SparkSession, path: str, columns: list[str] | None = N
     A leading byte-order mark is removed from the first column name.
     """
     df = (spark.read.option("header", "true").option("quote", '"').option("escape", '"')
-          .option("multiLine", "false").option("inferSchema", "false")
+          .option("multiLine", "true").option("inferSchema", "false")
           .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
           .csv(path))
     if df.columns and df.columns[0].startswith(BYTE_ORDER_MARK):

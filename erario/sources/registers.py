@@ -6,13 +6,18 @@ its latest landed file by the as-of instant; rows of older files never appear.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from erario.schema import REGISTER_COLUMNS
 from erario.sources.catalog import CatalogEntry, collect_entries, register_catalog
 
 REQUIRED_REGISTER_COLUMN = "codigo_unico"
+# Holds the line of a row whose fields don't fit the header.
+CORRUPT = "_corrupt_record"
 
 
 class Registers:
@@ -20,6 +25,7 @@ class Registers:
 
     def __init__(self, inversiones: DataFrame, landed_files: DataFrame, as_of=None):
         self.rows = inversiones
+        self.known = landed_files.where("dataset != 'gasto'").select("dataset").distinct()
         self.catalog = register_catalog(landed_files, as_of)
         self.entries: list[CatalogEntry] = collect_entries(self.catalog, "dataset", trim_names=True)
 
@@ -47,41 +53,47 @@ def _by_file(entries: list[CatalogEntry], attr: str) -> Column:
     return expr if expr is not None else F.lit(None).cast("string")
 
 
-def file_charsets(spark, paths: list[str]) -> DataFrame:
-    """Per register file: 'UTF-8' when every line is valid UTF-8, else 'ISO-8859-1'.
+@dataclass(frozen=True)
+class TextFormat:
+    """How a register file is written."""
+
+    charset: str
+    multi_line: bool
+
+
+def text_format(spark: SparkSession, path: str) -> TextFormat:
+    """UTF-8 when every line is valid UTF-8, else ISO-8859-1; multi-line when a line leaves a quote open.
 
-    The check runs line by line across the cluster (one row per file comes
-    back), because reading Latin-1 text as UTF-8 does not fail, it silently
-    substitutes U+FFFD.
+    One row comes back from a check on the cluster. Reading Latin-1 text as
+    UTF-8 wouldn't fail but silently put U+FFFD for each accented letter.
     """
-    lines = spark.read.text(paths).select(F.input_file_name().alias("path"),
-                                          F.is_valid_utf8("value").alias("ok"))
-    return lines.groupBy("path").agg(F.bool_and("ok").alias("utf8")).select(
-        "path", F.when(F.col("utf8"), F.lit("UTF-8")).otherwise(F.lit("ISO-8859-1")).alias("charset"))
+    quotes = F.length(F.regexp_replace("value", '[^"]', ""))
+    found = spark.read.text(path).agg(F.bool_and(F.is_valid_utf8("value")).alias("utf8"),
+                                      F.bool_or(quotes % 2 == 1).alias("open")).first()
+    return TextFormat("ISO-8859-1" if found.utf8 is False else "UTF-8", bool(found.open))
 
 
-def read_register_csv(spark, path: str, charset: str = "UTF-8") -> DataFrame:
-    """A register file as text: quoted multi-line fields allowed, malformed rows kept.
+def read_register_csv(spark: SparkSession, path: str, form: TextFormat | None = None) -> DataFrame:
+    """A register file or folder of files as text, with trimmed header names.
 
-    Short rows are padded with NULLs, surplus fields dropped, and rows that
-    cannot be parsed land in ``_corrupt_record``; header names are trimmed.
+    Short rows are padded with NULLs. The whole line of every row with too few
+    or too many fields also stands in ``_corrupt_record``, so nothing is lost.
     """
-    df = (spark.read.option("header", "true").option("encoding", charset)
-          .option("multiLine", "true").option("quote", '"').option("escape", '"')
-          .option("mode", "PERMISSIVE").option("inferSchema", "false")
-          .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-          .csv(path))
-    return df.toDF(*[c.strip() for c in df.columns])
+    form = form or text_format(spark, path)
+    reader = (spark.read.option("header", "true").option("encoding", form.charset)
+              .option("multiLine", form.multi_line).option("quote", '"').option("escape", '"')
+              .option("mode", "PERMISSIVE").option("inferSchema", "false")
+              .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false"))
+    names = [name.strip() for name in reader.csv(path).columns]
+    return reader.schema(T.StructType([T.StructField(name, T.StringType()) for name in [*names, CORRUPT]])).csv(path)
 
 
-def scan_text_tolerant(spark, paths: list[str]) -> DataFrame:
-    """Read register files, each with its detected charset, as all-text rows with their path."""
-    charsets = {r.path: r.charset for r in file_charsets(spark, paths).collect()}  # one row per file
+def scan_text_tolerant(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Read register files, each in its own charset, as all-text rows with their path."""
     out = None
     for path in paths:
-        matches = [c for p, c in charsets.items() if p.endswith(path.split("/")[-1])]
-        frame = read_register_csv(spark, path, matches[0] if matches else "UTF-8")
-        frame = frame.select(F.lit(path).alias("source_path"), F.lit(matches[0] if matches else "UTF-8")
-                             .alias("charset"), *frame.columns)
+        form = text_format(spark, path)
+        frame = read_register_csv(spark, path, form).select(
+            F.lit(path).alias("source_path"), F.lit(form.charset).alias("charset"), "*")
         out = frame if out is None else out.unionByName(frame, allowMissingColumns=True)
     return out

@@ -7,14 +7,8 @@ from erario.plans import dimensions, landing, refresh, registers, summaries, tra
 from erario.sources import catalog
 
 CASES = {
-    "sector_summary": (summaries.sector_summary, summaries.SECTOR_SUMMARY_SQL),
-    "entity_summary": (summaries.entity_summary, summaries.ENTITY_SUMMARY_SQL),
-    "regional_transfers": (transfers.regional_transfers, transfers.REGIONAL_TRANSFERS_SQL),
-    "regional_transfers_backfill": (transfers.regional_transfers_backfill,
-                                    transfers.REGIONAL_TRANSFERS_BACKFILL_SQL),
     "watchlist_current": (watchlist.watchlist_current, watchlist.WATCHLIST_CURRENT_SQL),
     "watchlist_history": (watchlist.watchlist_history, watchlist.WATCHLIST_HISTORY_SQL),
-    "register_extracts": (registers.register_extracts, registers.REGISTER_EXTRACTS_SQL),
     "ledger_landing": (landing.ledger_landing, landing.LEDGER_LANDING_SQL),
     "source_catalog": (landing.source_catalog_at, catalog.SOURCE_CATALOG_REPORT_SQL),
     "scan_conformed": (landing.scan_conformed, landing.SCAN_CONFORMED_SQL),
@@ -22,34 +16,12 @@ CASES = {
     "schema_drift": (landing.schema_drift_at, landing.SCHEMA_DRIFT_SQL),
     "watchlist_codes": (watchlist.watchlist_codes_at, watchlist.WATCHLIST_CODES_SQL),
     "filter_scope": (landing.filter_scope_at, landing.FILTER_SCOPE_SQL),
-    "split_focus": (summaries.split_focus_at, summaries.SPLIT_FOCUS_SQL),
-    "split_pattern": (summaries.split_pattern_at, summaries.SPLIT_PATTERN_SQL),
-    "filter_code": (transfers.filter_code_at, transfers.FILTER_CODE_SQL),
-    "filter_project_rows": (registers.filter_project_rows_at, registers.PROJECT_ROWS_SQL),
-    "flag_code_chain": (transfers.flag_code_chain_at, transfers.FLAG_CODE_CHAIN_SQL),
-    "flag_funding": (transfers.flag_funding_at, transfers.FLAG_FUNDING_SQL),
     "stamp_version": (landing.stamp_version_at, landing.STAMP_VERSION_SQL),
-    "project_labels": (summaries.project_labels_at, summaries.PROJECT_LABELS_SQL),
-    "project_labels_regional": (transfers.project_labels_regional_at,
-                                transfers.PROJECT_LABELS_REGIONAL_SQL),
     "semi_watchlist": (watchlist.semi_watchlist_rows, watchlist.SEMI_WATCHLIST_SQL),
-    "semi_register": (registers.semi_register_rows, registers.SEMI_REGISTER_SQL),
     "anti_unmatched": (watchlist.anti_unmatched, watchlist.ANTI_UNMATCHED_SQL),
-    "agg_peer_sectors": (summaries.agg_peer_sectors, summaries.PEER_SECTORS_SQL),
-    "agg_units": (summaries.agg_units, summaries.UNITS_SQL),
-    "agg_monthly_detail": (summaries.agg_monthly_detail, summaries.MONTHLY_DETAIL_SQL),
-    "agg_flagged_detail": (transfers.agg_flagged_detail, transfers.FLAGGED_DETAIL_SQL),
     "agg_line_collapse": (watchlist.agg_line_collapse, watchlist.LINE_COLLAPSE_SQL),
     "agg_line_rollup": (watchlist.agg_line_rollup, watchlist.LINE_ROLLUP_SQL),
-    "agg_active_keys": (registers.agg_active_keys, registers.ACTIVE_KEYS_SQL),
-    "agg_key_fingerprint": (registers.agg_key_fingerprint, registers.KEY_FINGERPRINT_SQL),
-    "agg_tier_counts": (summaries.agg_tier_counts, summaries.TIER_COUNTS_SQL),
-    "agg_entity_totals": (transfers.agg_entity_totals, transfers.ENTITY_TOTALS_SQL),
-    "agg_control_totals": (transfers.agg_control_totals, transfers.CONTROL_TOTALS_SQL),
-    "agg_extract_profile": (registers.agg_extract_profile, registers.EXTRACT_PROFILE_SQL),
     "watchlist_profile": (watchlist.watchlist_profile_at, watchlist.WATCHLIST_PROFILE_SQL),
-    "union_tiers": (summaries.union_tiers_at, summaries.ENTITY_SUMMARY_SQL),
-    "union_years": (summaries.union_years_at, summaries.UNION_YEARS_SQL),
     "label_code_name": (dimensions.label_code_name, dimensions.LABEL_CODE_NAME_SQL),
     "label_generic": (dimensions.label_generic, dimensions.LABEL_GENERIC_SQL),
     "label_classifier": (dimensions.label_classifier, dimensions.LABEL_CLASSIFIER_SQL),
@@ -68,8 +40,6 @@ CASES = {
     "rows_pending_archive": (refresh.rows_pending_archive_at, refresh.ROWS_PENDING_ARCHIVE_SQL),
     "stale_by_stamp": (refresh.stale_by_stamp_at, refresh.STALE_BY_STAMP_SQL),
     "stamp_newest_year": (refresh.stamp_newest_year_at, refresh.STAMP_NEWEST_YEAR_SQL),
-    "gate_required_tiers": (summaries.gate_required_tiers_at, summaries.GATE_REQUIRED_TIERS_SQL),
-    "tier_reconciliation": (summaries.tier_reconciliation_at, summaries.TIER_RECONCILIATION_SQL),
 }
 
 

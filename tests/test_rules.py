@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from erario.functions import calendar, codes, labels
 from erario.operators.filters import chain_flag
-from erario.plans import refresh, summaries, watchlist
+from erario.plans import refresh, registers, summaries, watchlist
 from erario.sources.ledger import Ledger
 
 UTC5 = calendar.SOURCE_OFFSET
@@ -229,3 +229,42 @@ def test_transfer_reconciliation_against_brute_force(spark):
     (row,) = transfers.transfer_reconciliation(led, per_government=200000.0, governments=2).collect()
     assert (row.gores, row.pim_gores, row.devengado_gores, row.devengado_ministerio) == (2, 450000.0, 150000.0, 400000.0)
     assert (row.esperado, row.diferencia_pim, row.diferencia_ministerio) == (400000.0, 50000.0, 0.0)
+
+
+def test_version_text_has_no_daylight_saving(spark):
+    instant = F.lit(dt.datetime(2026, 3, 8, 7, 30, tzinfo=dt.timezone.utc))
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        assert one(spark, calendar.version_text(instant)) == "2026-03-08 02:30:00"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_lenient_amount_takes_spaces_only(spark):
+    assert one(spark, codes.amount_lenient(F.lit("\t5"))) is None
+    assert one(spark, codes.amount_lenient(F.lit(" 5 "))) == 5.0
+
+
+def test_amounts_that_cancel_leave_a_key_inactive(spark):
+    rows = spark.createDataFrame([("2000001. OBRA", x, 0.0) for x in (0.1, 0.2, -0.3)] + [("2000002. OBRA", 0.1, 0.0)],
+                                 "producto_proyecto string, pim double, devengado double")
+    for parts in (1, 3):
+        assert [r.cui for r in registers.active_keys(rows.repartition(parts)).collect()] == ["2000002"]
+
+
+def test_exact_sums_change_no_amount(spark, sf0001):
+    ledger_rows = spark.read.parquet(f"{sf0001}/gasto.parquet")
+    for name in ("monto_pia", "monto_pim", "monto_devengado", "monto_girado"):
+        assert ledger_rows.where(F.col(name) != F.col(name).cast("decimal(27,9)").cast("double")).isEmpty()
+
+
+def test_register_without_a_file_is_stale(spark, sf0001):
+    rows = registers.stale_by_dependency_at(spark, sf0001, as_of="2015-01-01T00:00:00").collect()
+    assert len(rows) == 7
+    assert all(r.stale and r.source_version is None for r in rows)
+
+
+def test_tiers_and_unassigned_rows_equal_the_ledger(spark, sf0001):
+    for row in summaries.tier_reconciliation_at(spark, sf0001).collect():
+        assert row.pim_tiers + row.pim_sin_sector == pytest.approx(row.pim_total)
