@@ -102,14 +102,17 @@ def fingerprints_after_edit(docs: DataFrame) -> DataFrame:
     Null text is empty. A row without doc_id has no next document. Rows with
     the same doc_id are taken as one text each and share the next document.
     """
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    # The same rows feed both sides of the exchange of beginnings, so Spark shuffles them once.
+    texts = docs.where("doc_id is not null").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    unnamed = docs.where("doc_id is null").select("doc_id", F.coalesce("text", F.lit("")).alias("text"),
+                                                  F.lit("").alias("head"))
     order = written(next_documents(
-        texts.where("doc_id is not null").groupBy("doc_id").agg(F.max(F.length("text")).alias("longest"))), "next-ids")
+        texts.groupBy("doc_id").agg(F.max(F.length("text")).alias("longest"))), "next-ids")
     heads = texts.join(order.select(F.col("next_id").alias("doc_id"), F.col("doc_id").alias("before"), "longest"),
                        "doc_id").groupBy("before").agg(F.min(F.expr("left(text, longest div 4)")).alias("head"))
     n_chars, cut = F.length("text"), F.expr("length(text) div 4")
     edited = texts.join(heads, texts.doc_id == heads.before, "left").select(
-        "doc_id", "text", F.concat(F.substring("text", F.lit(1), n_chars - cut),
+        "doc_id", "text", "head").unionByName(unnamed).select("doc_id", "text", F.concat(F.substring("text", F.lit(1), n_chars - cut),
                                    F.substring(F.coalesce("head", F.lit("")), F.lit(1), cut)).alias("edited"))
     each = edited.select("doc_id", F.xxhash64("text", "edited").alias("row"), F.length("text").cast("bigint").alias("n_chars"),
                          F.sha2("edited", 256).alias("edited_sha256"),
