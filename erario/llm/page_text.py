@@ -38,7 +38,7 @@ _ASIDE_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "sponsor", "s
                 "menu", "nav", "navbar", "navigation", "breadcrumb", "breadcrumbs", "footer", "share", "sharing",
                 "social", "related", "newsletter", "subscribe", "masthead"}
 _ARTICLE = {"article", "main"}
-_DEFAULTS = {"word": 1.0, "link word": 0.2, "": -3.0}
+_DEFAULTS = {"word": 1.0, "link word": 0.2, "": -0.5}
 
 
 def _pieces(page: str) -> Iterator[tuple[str, str, str]]:
@@ -109,7 +109,8 @@ def read_page(page: str) -> list[tuple[str, int, int, str, bool]]:
             rows.append(("word", 0, block, " ", article > 0))
         else:
             block += name not in _INLINE
-            rows.append((name, 1, block, "", article > 0 and not aside))
+            if name not in _INLINE or name == "a":
+                rows.append((name, 1, block, "", article > 0))
     return rows
 
 
