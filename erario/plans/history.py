@@ -8,27 +8,23 @@ history tables, but only when both summaries carry their required detail tier
 both writes. Archived years are never recomputed, even if their file is
 republished later.
 
-All pending years are computed in one pass (the summaries group by year), and
-the tier gate is a semi join with the years that pass, derived from the same
-aggregates.
+All pending years are computed in one pass (the summaries group by year). The
+tier gate comes first, as one narrow aggregate with a row per year, so blocked
+years are never summarised.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erario.functions.calendar import last_closed_year, parse_as_of
 from erario.operators.filters import is_national
 from erario.plans.refresh import ARCHIVE_STATE, FIRST_ARCHIVED_YEAR, rows_pending_archive
-from erario.plans.state import read_state, state_rows, upsert, write_state
-from erario.plans.summaries import (
-    FOCUS_DETAIL, PENSION_DETAIL, entity_summary_rows, sector_summary_rows, stamp,
-)
+from erario.plans.state import current_state, record_state, state_rows, upsert
+from erario.plans.summaries import entity_summary_rows, filled_tiers, sector_summary_rows, stamp
 from erario.schema import STATUS_SCHEMA
-from erario.sinks.tables import append_checked
+from erario.sinks.tables import append_checked, check_columns
 from erario.sources.ledger import Ledger
 from erario.sources.tables import Tables
 
@@ -50,22 +46,23 @@ def _stamp_by_year(ledger: Ledger, years: list[int]):
     return expr if expr is not None else F.lit(None).cast("string")
 
 
-def archive_plan(ledger: Ledger, years: list[int]) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(sector rows, entity rows, archived years with versions) for the given years.
+def archivable_years(ledger: Ledger, years: list[int]) -> list[int]:
+    """Those of ``years`` with rows for both tiers the archive requires."""
+    tiers = filled_tiers(ledger.current(years=years).where(is_national()))
+    return sorted(r.ano_eje for r in tiers.where(F.size("tiers") == 2).collect())
 
-    Years failing the tier gate are left out of all three.
-    """
+
+def archive_plan(ledger: Ledger, years: list[int]) -> tuple[DataFrame, DataFrame]:
+    """The stamped (sector, entity) summary rows of the given years."""
     national = ledger.current(years=years).where(is_national())
     version = _stamp_by_year(ledger, years)
-    sector = stamp(sector_summary_rows(national), version)
-    entity = stamp(entity_summary_rows(national), version)
-    has_focus = sector.where(F.col("nivel_detalle") == F.lit(FOCUS_DETAIL)).select("ano_eje").distinct()
-    has_pension = entity.where(F.col("nivel_detalle") == F.lit(PENSION_DETAIL)).select("ano_eje").distinct()
-    passing = has_focus.join(has_pension, "ano_eje", "left_semi")  # bounded by the number of years
-    sector = sector.join(F.broadcast(passing), "ano_eje", "left_semi").select(*sector.columns)
-    entity = entity.join(F.broadcast(passing), "ano_eje", "left_semi").select(*entity.columns)
-    archived = passing.select(F.col("ano_eje").alias("item"), version.alias("version"))
-    return sector, entity, archived
+    return stamp(sector_summary_rows(national), version), stamp(entity_summary_rows(national), version)
+
+
+def archived_versions(spark: SparkSession, ledger: Ledger, years: list[int]) -> DataFrame:
+    """State rows recording that ``years`` are archived."""
+    return state_rows(ARCHIVE_STATE, spark.createDataFrame(
+        [(str(y), ledger.entry(y).version) for y in years], "item string, version string"))
 
 
 def pending_years(spark: SparkSession, state: DataFrame, as_of=None, years=None) -> list[int]:
@@ -86,7 +83,7 @@ def history_archive(spark: SparkSession, root: str, as_of=None, years=None) -> D
     tables = Tables(spark, root)
     ledger = Ledger(tables.gasto(), tables.landed_files(), as_of)
     pending = pending_years(spark, tables.control_versions(), as_of, years)
-    return archive_plan(ledger, pending)[0]
+    return archive_plan(ledger, archivable_years(ledger, pending))[0]
 
 
 def history_backfill(spark: SparkSession, root: str, as_of=None) -> DataFrame:
@@ -94,32 +91,31 @@ def history_backfill(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     tables = Tables(spark, root)
     ledger = Ledger(tables.gasto(), tables.landed_files(), as_of)
     last = last_closed_year(parse_as_of(as_of))
-    return archive_plan(ledger, list(range(FIRST_ARCHIVED_YEAR, last + 1)))[0]
+    return archive_plan(ledger, archivable_years(ledger, list(range(FIRST_ARCHIVED_YEAR, last + 1))))[0]
+
 
+def run_history_archive(spark: SparkSession, root: str, out_dir: str, as_of=None, years=None,
+                        initial: DataFrame | None = None) -> DataFrame:
+    """Append pending years to both histories under ``out_dir``, then record them; status per pending year.
 
-def run_history_archive(spark: SparkSession, root: str, out_dir: str, state_in: str | None = None,
-                        as_of=None, years=None) -> DataFrame:
-    """Append pending years to both histories, then record them; status per year."""
+    ``initial`` stands for the state before any job recorded one there
+    (default: the table folder's ``control_versions``).
+    """
     tables = Tables(spark, root)
-    state = read_state(spark, state_in) if state_in else tables.control_versions()
+    state = current_state(spark, out_dir, tables.control_versions() if initial is None else initial)
     ledger = Ledger(tables.gasto(), tables.landed_files(), as_of)
     pending = pending_years(spark, state, as_of, years)
-    status = []
-    if pending:
-        sector, entity, archived = archive_plan(ledger, pending)
-        # Materialise once: both writes and the state read the same aggregates.
-        sector, entity = sector.checkpoint(), entity.checkpoint()
-        done = {r.item: r.version for r in archived.collect()}
-        if done:
-            append_checked(spark, sector.where(F.col("ano_eje").isin(list(done))), f"{out_dir}/{SECTOR_HISTORY}")
-            append_checked(spark, entity.where(F.col("ano_eje").isin(list(done))), f"{out_dir}/{ENTITY_HISTORY}")
-            updates = state_rows(ARCHIVE_STATE, spark.createDataFrame(
-                [(str(y), v) for y, v in done.items()], "item string, version string"))
-            write_state(upsert(state, updates), f"{out_dir}/state/{uuid.uuid4().hex}")
-        counts = {r.ano_eje: r["count"] for r in sector.groupBy("ano_eje").count().collect()}
-        for y in pending:
-            if y in done:
-                status.append((ARCHIVE_STATE, str(y), "archived", counts.get(y, 0), None))
-            else:
-                status.append((ARCHIVE_STATE, str(y), "blocked", 0, "a required detail tier is empty"))
+    done = archivable_years(ledger, pending) if pending else []
+    counts = {}
+    if done:
+        histories = dict(zip((SECTOR_HISTORY, ENTITY_HISTORY), (r.checkpoint() for r in archive_plan(ledger, done))))
+        for name, rows in histories.items():
+            check_columns(spark, rows, f"{out_dir}/{name}")
+        for name, rows in histories.items():
+            append_checked(spark, rows, f"{out_dir}/{name}")
+        record_state(spark, upsert(state, archived_versions(spark, ledger, done)), out_dir)
+        counts = {r.ano_eje: r["count"] for r in histories[SECTOR_HISTORY].groupBy("ano_eje").count().collect()}
+    status = [(ARCHIVE_STATE, str(y), "written", counts[y], None) if y in done else
+              (ARCHIVE_STATE, str(y), "failed", None,
+               "a required detail tier is empty" if ledger.entry(y) else "no landed file") for y in pending]
     return spark.createDataFrame(status, STATUS_SCHEMA)

@@ -10,8 +10,6 @@ year; the facts are then selected with those years.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -94,16 +92,15 @@ def stale_monotonic(spark: SparkSession, landed_files: DataFrame, state: DataFra
     catalog = (catalog if catalog is not None else ledger_catalog(landed_files, as_of, DAILY_ONLY)).select(
         "ano_eje", F.col("version").alias("source_version"))
     stored = state_items(state, LIVE_STATE).select(
-        F.col("item").try_cast("int").alias("ano_eje"), F.col("version").alias("stored_version"))
+        F.col("item").try_cast("int").alias("ano_eje"), _known(F.col("version")).alias("stored_version"))
     live = rows_live(spark, state, as_of)
     joined = (live.join(F.broadcast(catalog), "ano_eje", "left")
               .join(F.broadcast(stored), "ano_eje", "left"))
     unpublished_new_year = (F.col("source_version").isNull() & F.lit(day.month == 1)
                             & (F.col("ano_eje") == F.lit(day.year)))
     kept = joined.where(~unpublished_new_year)
-    stored_known = _known(F.col("stored_version"))
     is_new = (F.col("source_version").isNotNull()
-              & (stored_known.isNull() | (F.col("source_version") > stored_known)))
+              & (F.col("stored_version").isNull() | (F.col("source_version") > F.col("stored_version"))))
     kept = kept.select(
         "ano_eje", "stored_version", "source_version",
         F.when(is_new, F.col("source_version")).otherwise(F.col("stored_version")).alias("kept_version"),
@@ -179,11 +176,6 @@ def stamp_newest_year_at(spark: SparkSession, root: str, years=(2025, 2026), as_
     return stamp_newest_year(catalog, years)
 
 
-def today_at_source() -> dt.date:
-    """Today's date at the source's UTC-5 (for callers that run on a schedule)."""
-    return local_date(dt.datetime.now(dt.timezone.utc))
-
-
 # Reference SQL (DuckDB dialect) at the default as-of instant (last closed year 2025).
 YEAR_CLOSED_SQL = "SELECT DISTINCT ano_eje, ano_eje <= 2025 AS closed FROM gasto"
 

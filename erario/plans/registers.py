@@ -10,17 +10,20 @@ key set are unchanged since its last extract.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from erario.functions.codes import key_from_label, key_strip_decimal
 from erario.operators.filters import filter_project_rows, is_national
 from erario.operators.joins import checked_broadcast
 from erario.operators.aggregates import exact_sum
+from erario.plans.state import current_state, record_state, upsert
 from erario.plans.summaries import sector_summary_rows
-from erario.schema import REGISTER_COLUMNS, STAMP_COLUMN
+from erario.schema import REGISTER_COLUMNS, STAMP_COLUMN, STATUS_SCHEMA
+from erario.sinks.csv import write_csv
+from erario.sinks.tables import path_exists
 from erario.sources.ledger import Ledger
-from erario.sources.registers import Registers
+from erario.sources.registers import REQUIRED_REGISTER_COLUMN, Registers
 from erario.sources.tables import Tables
 
 REGISTER_STATE = "inversiones"
@@ -139,23 +142,26 @@ def stale_by_dependency_at(spark: SparkSession, root: str, as_of=None, forced: b
     registers = Registers(tables.inversiones(), tables.landed_files(), as_of)
     state = tables.control_versions()
     if existing is None:
-        existing = [r.item for r in state.where(F.col("dataset") == F.lit(REGISTER_STATE))
-                    .select("item").collect()]
+        existing = _stored_registers(state)
     fingerprint = agg_key_fingerprint(spark, root, as_of)
     return stale_by_dependency(registers, state, fingerprint, existing, forced)
 
 
-def register_extracts(spark: SparkSession, root: str, as_of=None, forced: bool = False) -> DataFrame:
+def _stored_registers(state: DataFrame) -> list[str]:
+    return [r.item for r in state.where(F.col("dataset") == F.lit(REGISTER_STATE)).select("item").collect()]
+
+
+def register_extracts(spark: SparkSession, root: str, as_of=None, forced: bool = False,
+                      year: int = DEFAULT_YEAR, entities=DEFAULT_ENTITIES) -> DataFrame:
     """Stale registers' active rows; fails when no project key is active."""
     tables = Tables(spark, root)
-    keys = agg_active_keys(spark, root, as_of=as_of).cache()
-    if keys.limit(1).count() == 0:
+    keys = agg_active_keys(spark, root, year, entities, as_of).checkpoint()
+    fingerprint = key_fingerprint(keys)
+    if fingerprint.first().n_cuis == 0:
         raise NoActiveKeys("no active project key: nothing to extract")
     registers = Registers(tables.inversiones(), tables.landed_files(), as_of)
     state = tables.control_versions()
-    existing = [r.item for r in state.where(F.col("dataset") == F.lit(REGISTER_STATE))
-                .select("item").collect()]
-    decisions = stale_by_dependency(registers, state, key_fingerprint(keys), existing, forced)
+    decisions = stale_by_dependency(registers, state, fingerprint, _stored_registers(state), forced)
     stale = [r.dataset for r in decisions.where("stale").select("dataset").collect()]
     return extract_rows(registers, keys, stale)
 
@@ -164,44 +170,63 @@ def agg_extract_profile(spark: SparkSession, root: str, as_of=None) -> DataFrame
     return extract_profile(register_extracts(spark, root, as_of))
 
 
-def run_register_extracts(spark: SparkSession, root: str, out_dir: str, as_of=None, forced: bool = False,
-                          state=None) -> DataFrame:
-    """Write one CSV extract (with byte-order mark) per stale register, then record them.
+def extract_path(out_dir: str, dataset: str) -> str:
+    return f"{out_dir}/inv_{dataset}"
 
-    One failing register does not stop the others; the run fails when no key
-    is active or every register fails. Returns per-register status.
-    """
-    import uuid
 
-    from erario.plans.state import STATE_COLUMNS, upsert, write_state
-    from erario.schema import STATUS_SCHEMA
-    from erario.sinks.csv import write_csv
+def register_updates(registers: Registers, processed: list[str], fingerprint: Row) -> DataFrame:
+    """State rows of the processed registers: source version, key fingerprint and count."""
+    rows = registers.catalog.where(F.col("dataset").isin(processed))
+    return rows.select(F.lit(REGISTER_STATE).alias("dataset"), F.col("dataset").alias("item"),
+                       F.col("version"), F.lit(fingerprint.huella).alias("fingerprint"),
+                       F.lit(fingerprint.n_cuis).cast("int").alias("n_keys"))
+
 
+def run_register_extracts(spark: SparkSession, root: str, out_dir: str, as_of=None, forced: bool = False,
+                          year: int = DEFAULT_YEAR, entities=DEFAULT_ENTITIES,
+                          initial: DataFrame | None = None, existing: list[str] | None = None) -> DataFrame:
+    """Write one CSV extract (with byte-order mark) per stale register under ``out_dir``, then record them.
+
+    Returns the status of every register. One that fails does not stop the
+    others; all fail when no project key is active. ``initial`` stands for the
+    state before any job recorded one there (default: the table folder's
+    ``control_versions``), ``existing`` for the registers whose extract
+    exists (default: those found under ``out_dir``).
+    """
     tables = Tables(spark, root)
-    state = state if state is not None else tables.control_versions()
-    keys = agg_active_keys(spark, root, as_of=as_of).checkpoint()
-    fingerprint = key_fingerprint(keys).first()
-    if fingerprint is None or fingerprint.n_cuis == 0:
-        raise NoActiveKeys("no active project key: nothing to extract")
+    state = current_state(spark, out_dir, tables.control_versions() if initial is None else initial)
     registers = Registers(tables.inversiones(), tables.landed_files(), as_of)
-    existing = [r.item for r in state.where(F.col("dataset") == F.lit(REGISTER_STATE)).collect()]
-    decisions = stale_by_dependency(registers, state, key_fingerprint(keys), existing, forced).collect()
+    names = sorted(r.dataset for r in registers.known.collect())
+    keys = agg_active_keys(spark, root, year, entities, as_of).checkpoint()
+    fingerprint = key_fingerprint(keys)
+    current = fingerprint.first()
+    if current.n_cuis == 0:
+        return spark.createDataFrame([(REGISTER_STATE, name, "failed", None, "no active project key")
+                                      for name in names], STATUS_SCHEMA)
+    if existing is None:
+        existing = [name for name in names if path_exists(spark, extract_path(out_dir, name))]
+    decisions = stale_by_dependency(registers, state, fingerprint, existing, forced)
+    stale = {r.dataset for r in decisions.where("stale").collect()}
+    usable = [name for name in names if name in stale and registers.entry(name) is not None
+              and registers.entry(name).has(REQUIRED_REGISTER_COLUMN)]
+    # One pass over the registers; the checkpoint feeds the counts and every file.
+    extracts = extract_rows(registers, keys, usable).checkpoint()
+    counts = {r.dataset: r["count"] for r in extracts.groupBy("dataset").count().collect()}
     status, processed = [], []
-    for decision in decisions:
-        if not decision.stale:
-            status.append((decision.dataset, decision.source_version, "unchanged", 0, None))
-            continue
-        try:
-            rows = extract_rows(registers, keys, [decision.dataset]).drop("dataset")
-            write_csv(rows, f"{out_dir}/inv_{decision.dataset}", byte_order_mark=True)
-            processed.append(decision.dataset)
-            status.append((decision.dataset, decision.source_version, "extracted", None, None))
-        except Exception as error:
-            status.append((decision.dataset, decision.source_version, "failed", 0, str(error)))
+    for name in names:
+        outcome, rows, error = "skipped", None, None
+        if name in usable:
+            try:
+                write_csv(extracts.where(F.col("dataset") == name).drop("dataset"), extract_path(out_dir, name),
+                          byte_order_mark=True)
+                outcome, rows = "written", counts.get(name, 0)
+                processed.append(name)
+            except Exception as problem:
+                outcome, error = "failed", str(problem)
+        elif name in stale:
+            outcome = "failed"
+            error = f"the file lacks {REQUIRED_REGISTER_COLUMN}" if registers.entry(name) else "no landed file"
+        status.append((REGISTER_STATE, name, outcome, rows, error))
     if processed:
-        from erario.plans.bookkeeping import register_updates
-        updates = register_updates(registers, processed, fingerprint)
-        write_state(upsert(state.select(*STATE_COLUMNS), updates), f"{out_dir}/state/{uuid.uuid4().hex}")
-    elif decisions and all(s[2] == "failed" for s in status):
-        raise RuntimeError("every register failed")
+        record_state(spark, upsert(state, register_updates(registers, processed, current)), out_dir)
     return spark.createDataFrame(status, STATUS_SCHEMA)

@@ -187,19 +187,23 @@ def tier_counts(sector: DataFrame, entity: DataFrame) -> DataFrame:
     return both.groupBy("report", "nivel_detalle", "ano_eje").agg(F.count(F.lit(1)).alias("filas"))
 
 
-def gate_required_tiers(spark: SparkSession, years: list[int], sector: DataFrame,
-                        entity: DataFrame) -> DataFrame:
+def filled_tiers(national: DataFrame) -> DataFrame:
+    """Per year, which of the tiers the archive requires have rows; one narrow aggregate."""
+    sector = F.col("sector_nombre")
+    pension = (sector == F.lit(FINANCE_SECTOR)) & matches_pattern("pliego_nombre", PENSION_PATTERN)
+    return national.groupBy("ano_eje").agg(F.array_compact(F.array(
+        F.when(F.bool_or(sector == F.lit(FOCUS_SECTOR)), F.lit(FOCUS_DETAIL)),
+        F.when(F.bool_or(pension), F.lit(PENSION_DETAIL)))).alias("tiers"))
+
+
+def gate_required_tiers(spark: SparkSession, years: list[int], national: DataFrame) -> DataFrame:
     """(year, tier) pairs a year lacks among the tiers the archive requires."""
     from erario.plans.refresh import _years
 
-    required = _years(spark, years).select(
-        "ano_eje", F.explode(F.array(F.lit(FOCUS_DETAIL), F.lit(PENSION_DETAIL))).alias("nivel_detalle"))
-    present = (sector.where(F.col("nivel_detalle") == F.lit(FOCUS_DETAIL))
-               .select("ano_eje", "nivel_detalle")
-               .unionByName(entity.where(F.col("nivel_detalle") == F.lit(PENSION_DETAIL))
-                            .select("ano_eje", "nivel_detalle"))
-               .distinct())
-    return required.join(present, ["ano_eje", "nivel_detalle"], "left_anti")
+    required = F.array(F.lit(FOCUS_DETAIL), F.lit(PENSION_DETAIL))
+    filled = F.coalesce("tiers", F.array().cast("array<string>"))
+    return (_years(spark, years).join(filled_tiers(national), "ano_eje", "left")
+            .select("ano_eje", F.explode(F.array_except(required, filled)).alias("nivel_detalle")))
 
 
 def tier_reconciliation(national: DataFrame, summary: DataFrame) -> DataFrame:
@@ -300,15 +304,9 @@ def gate_required_tiers_at(spark: SparkSession, root: str, as_of=None, first: in
                            last: int = 2026) -> DataFrame:
     ledger, national = _national(spark, root, as_of)
     years = [y for y in ledger.years() if first <= y <= last]
-    national = national.where(F.col("ano_eje").isin(years))
-    return gate_required_tiers(spark, years, sector_summary_rows(national), entity_summary_rows(national))
+    return gate_required_tiers(spark, years, national.where(F.col("ano_eje").isin(years)))
 
 
 def tier_reconciliation_at(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     national = _national(spark, root, as_of)[1]
     return tier_reconciliation(national, sector_summary_rows(national))
-
-
-_SUMS7 = """sum(monto_pia) AS pia, sum(monto_pim) AS pim, sum(monto_certificado) AS certificado,
-       sum(monto_comprometido_anual) AS comp_anual, sum(monto_comprometido) AS comprometido,
-       sum(monto_devengado) AS devengado, sum(monto_girado) AS girado"""

@@ -8,15 +8,20 @@ only when its stored rows were not built from the current source file.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from erario.functions.calendar import UNKNOWN_VERSION
 from erario.operators.aggregates import exact_sum, measure_sums
 from erario.operators.filters import (
     DONATIONS_ITEM, TRANSFER_PURPOSE, chain_flag, funding_flag, is_purpose, is_regional,
 )
 from erario.operators.labelling import regional_layout
-from erario.schema import AMOUNT_COLUMNS, MEASURES, REGIONAL_COLUMNS, REGIONAL_LABELS, STAMP_COLUMN
+from erario.plans.state import current_state, record_state, replace_dataset, state_rows
+from erario.schema import AMOUNT_COLUMNS, MEASURES, REGIONAL_COLUMNS, REGIONAL_LABELS, STAMP_COLUMN, STATUS_SCHEMA
+from erario.sinks.tables import read_table, replace_years
 from erario.sources.ledger import (
     REQUIRED_LEDGER_COLUMN, Ledger, conform,
 )
@@ -169,51 +174,59 @@ def sort_diagnostics_at(spark: SparkSession, root: str, as_of=None) -> DataFrame
     return sort_diagnostics(agg_entity_totals(spark, root, as_of))
 
 
-# Reference SQL (DuckDB dialect) at the default parameters. The code chain
-# test skips chain columns the file's header lacks.
+TRANSFER_TABLE = "transferencias_gore"
+
 
+class TransferRun(NamedTuple):
+    """Status per requested year, and the totals of everything stored."""
 
-class FailedYears(RuntimeError):
-    """Some requested years could not be processed; the others were stored."""
+    status: DataFrame
+    year_totals: DataFrame
+    government_totals: DataFrame
 
 
-TRANSFER_TABLE = "transferencias_gore"
+def _stored_stamps(stored: DataFrame) -> DataFrame:
+    """State rows of the stored years; rows of several versions have none that is known."""
+    versions = F.col("versions")
+    return state_rows(TRANSFER_STATE, stored_versions(stored).select(
+        F.col("ano_eje").alias("item"),
+        F.when(F.size(versions) == 1, versions[0]).otherwise(F.lit(UNKNOWN_VERSION)).alias("version")))
 
 
-def run_regional_transfers(spark: SparkSession, root: str, table_path: str, years=DEFAULT_YEARS,
-                           as_of=None, forced: bool = False, state=None) -> DataFrame:
-    """Rebuild stale years, upsert them into the stored table, report, fail at the end.
+def run_regional_transfers(spark: SparkSession, root: str, out_dir: str, years=DEFAULT_YEARS, as_of=None,
+                           forced: bool = False, initial: DataFrame | None = None) -> TransferRun:
+    """Rebuild stale years, upsert them into the table under ``out_dir`` and record what it holds.
 
-    Returns per-year status; control totals and per-government totals of the
-    stored rows are available through ``control_totals`` and ``entity_totals``.
+    A year is fresh when its stored rows carry the current file's version.
     A year with no file, or whose file lacks ``finalidad``, fails without
-    stopping the others; the run then raises ``FailedYears`` after writing.
+    stopping the others. ``initial`` stands for the state before any job
+    recorded one there (default: the table folder's ``control_versions``).
     """
     from erario.plans.refresh import stale_by_stamp
-    from erario.schema import STATUS_SCHEMA
-    from erario.sinks.tables import replace_years
 
+    path = f"{out_dir}/{TRANSFER_TABLE}"
     tables = Tables(spark, root)
     ledger = Ledger(tables.gasto(), tables.landed_files(), as_of)
-    state = state if state is not None else tables.control_versions()
-    staleness = stale_by_stamp(spark, ledger, state, years, forced).collect()
-    stale = [r.ano_eje for r in staleness if r.stale]
-    accepted, rejected = ledger.select_entries(stale, require=[REQUIRED_LEDGER_COLUMN])
-    ok_years = [e.key for e in accepted]
-    status = [(TRANSFER_STATE, str(r.ano_eje), "fresh", 0, None) for r in staleness if not r.stale]
-    if ok_years:
-        rows, _ = regional_purpose_rows(ledger, ok_years)
-        report = flagged_detail(ledger, rows)
-        replace_years(spark, report, table_path)
+    state = current_state(spark, out_dir, tables.control_versions() if initial is None else initial)
+    stored = read_table(spark, path)
+    known = state if stored is None else replace_dataset(state, TRANSFER_STATE, _stored_stamps(stored))
+    stale = {r.ano_eje: r.stale for r in stale_by_stamp(spark, ledger, known, years, forced).collect()}
+    accepted, rejected = ledger.select_entries([y for y in years if stale[y]], require=[REQUIRED_LEDGER_COLUMN])
+    written = [e.key for e in accepted]
+    report = flagged_detail(ledger, regional_purpose_rows(ledger, written)[0])
+    counts = {}
+    if written:
+        replace_years(spark, report, path)
+        report = read_table(spark, path)
         counts = {r.ano_eje: r["count"] for r in report.groupBy("ano_eje").count().collect()}
-        status += [(TRANSFER_STATE, str(y), "stored", counts.get(y, 0), None) for y in ok_years]
-    failed = [(TRANSFER_STATE, str(e.key), "failed", 0, f"file {e.file_id} lacks finalidad") for e in rejected]
-    failed += [(TRANSFER_STATE, str(y), "failed", 0, "no landed file") for y in stale
-               if ledger.entry(y) is None]
-    result = spark.createDataFrame(status + failed, STATUS_SCHEMA)
-    if failed:
-        raise FailedYears(f"failed years: {[f[1] for f in failed]}")
-    return result
+        record_state(spark, replace_dataset(state, TRANSFER_STATE, _stored_stamps(report)), out_dir)
+    elif stored is not None:
+        report = stored
+    reasons = {e.key: f"file {e.file_id} lacks {REQUIRED_LEDGER_COLUMN}" for e in rejected}
+    status = [(TRANSFER_STATE, str(y), "skipped", None, None) if not stale[y] else
+              (TRANSFER_STATE, str(y), "written", counts.get(y, 0), None) if y in written else
+              (TRANSFER_STATE, str(y), "failed", None, reasons.get(y, "no landed file")) for y in years]
+    return TransferRun(spark.createDataFrame(status, STATUS_SCHEMA), control_totals(report), entity_totals(report))
 
 
 # The transfer the regional report tracks: the ministry pays each regional

@@ -135,6 +135,20 @@ def anti_unmatched(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     return unmatched_codes(codes, rows)
 
 
+class NoDailyFile(RuntimeError):
+    """The current year has no daily file, so no code could match."""
+
+
+def watchlist_unmatched_current(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Watch-list codes without a row in the current year's report; fails when the year has no file."""
+    tables = Tables(spark, root)
+    ledger, year = _current_ledger(tables, as_of), current_year(as_of)
+    if ledger.entry(year) is None:
+        raise NoDailyFile(f"no daily ledger file for {year}")
+    codes = watchlist_codes(tables.matriz())
+    return unmatched_codes(codes, watchlist_rows(ledger.current(years=[year]), codes))
+
+
 def watchlist_codes_at(spark: SparkSession, root: str) -> DataFrame:
     return watchlist_codes(Tables(spark, root).matriz())
 
@@ -242,10 +256,7 @@ def run_watchlist_current(spark: SparkSession, root: str, out_dir: str, as_of=No
 
     year = current_year(as_of)
     write_csv(watchlist_current(spark, root, as_of), f"{out_dir}/ejecucion_{year}")
-    tables = Tables(spark, root)
-    ledger = _current_ledger(tables, as_of)
-    codes = watchlist_codes(tables.matriz())
-    return unmatched_codes(codes, watchlist_rows(ledger.current(years=[year]), codes))
+    return watchlist_unmatched_current(spark, root, as_of)
 
 
 def run_watchlist_history(spark: SparkSession, root: str, out_dir: str, years=HISTORY_YEARS,

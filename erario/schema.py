@@ -127,6 +127,8 @@ REGISTER_DATASETS: list[str] = [
     "componentes", "brechas", "cierre",
 ]
 
+# What a job did with each year or register it considered: 'written' (with its
+# rows), 'skipped' (nothing new) or 'failed' (with the reason).
 STATUS_SCHEMA = T.StructType([
     T.StructField("dataset", T.StringType()),
     T.StructField("item", T.StringType()),

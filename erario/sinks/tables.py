@@ -19,15 +19,19 @@ class ColumnMismatch(ValueError):
     """The new rows' column names or order differ from the stored table's."""
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame | None:
-    """The stored table in its published column order, or None when absent."""
+def path_exists(spark: SparkSession, path: str) -> bool:
     try:
-        df = spark.read.parquet(path)
+        spark.read.text(path)
     except AnalysisException as error:
-        if "PATH_NOT_FOUND" in str(error) or "Path does not exist" in str(error):
-            return None
-        raise
-    return df.drop(PARTITION)
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+    return True
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """The stored table in its published column order, or None when absent."""
+    return spark.read.parquet(path).drop(PARTITION) if path_exists(spark, path) else None
 
 
 def write_years(new_rows: DataFrame, path: str, year: str = "ano_eje") -> None:
@@ -37,15 +41,20 @@ def write_years(new_rows: DataFrame, path: str, year: str = "ano_eje") -> None:
      .partitionBy(PARTITION).parquet(path))
 
 
+def check_columns(spark: SparkSession, new_rows: DataFrame, path: str) -> None:
+    """Raise when a table stands at ``path`` with other column names or another order."""
+    stored = read_table(spark, path)
+    if stored is not None and stored.columns != new_rows.columns:
+        raise ColumnMismatch(f"stored columns {stored.columns} differ from new {new_rows.columns}")
+
+
 def append_checked(spark: SparkSession, new_rows: DataFrame, path: str, year: str = "ano_eje") -> None:
     """Append years to a history only when the column names and order match.
 
     A year already stored is replaced rather than duplicated; a mismatch
     raises before anything is written.
     """
-    stored = read_table(spark, path)
-    if stored is not None and stored.columns != new_rows.columns:
-        raise ColumnMismatch(f"stored columns {stored.columns} differ from new {new_rows.columns}")
+    check_columns(spark, new_rows, path)
     write_years(new_rows, path, year)
 
 

@@ -18,7 +18,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from erario.functions.calendar import as_of_literal, parse_as_of, version_text
@@ -56,6 +56,17 @@ def ledger_catalog(landed_files: DataFrame, as_of: dt.datetime | None = None,
                     F.col("f.modified_at").alias("modified_at"), "f.header"))
 
 
+def chosen_over_time(landed_files: DataFrame) -> DataFrame:
+    """Every file the catalog chose for a year at some time, with the file it replaced (NULL for the first)."""
+    order = F.struct((-_variant_rank(VARIANT_PREFERENCE)).alias("preference"), "modified_at", "file_id")
+    by_year = Window.partitionBy("ano_eje")
+    chosen = (landed_files.where((F.col("dataset") == LEDGER_DATASET) & F.col("ano_eje").isNotNull()
+                                 & F.col("variant").isin(VARIANT_PREFERENCE))
+              .select("ano_eje", F.max(order).over(by_year.orderBy("modified_at")).alias("best")).distinct())
+    return chosen.select("ano_eje", F.lag("best.file_id").over(by_year.orderBy("best")).alias("previous_file_id"),
+                         F.col("best.file_id").alias("file_id"))
+
+
 def source_catalog(landed_files: DataFrame, as_of: dt.datetime | None = None,
                    variants: list[str] | None = None) -> DataFrame:
     """The published catalog: ano_eje, file_id, variant, path, version."""

@@ -1,21 +1,14 @@
 """Keep the landed ledger current as ledger files arrive.
 
 Ledger rows arrive as Parquet files in an arrival folder, file by file and in
-any order; the listing of landed files (``landed_files``) is a static lookup.
-Each micro-batch:
-
-1. stages its rows under ``_staged/batch=<id>/ano_eje=<year>`` (overwriting
-   that batch's folder, so a replayed batch never duplicates rows);
-2. records which source files it carried (``_files/batch=<id>``);
-3. for every year it touched, picks the preferred file among those arrived
-   (best variant, then newest version, then highest id), and rewrites that
-   year's partition of the landed table from the staged rows of that file,
-   conformed to the header and stamped with the file's version.
-
-Partitions are replaced with dynamic partition overwrite, so a year holds
-only its preferred file's rows and rerunning a batch rewrites the same
-partitions. The streaming checkpoint records which arrivals were processed,
-so a restarted query resumes without losing or duplicating rows.
+any order. Each micro-batch writes its rows once, under
+``rows/batch=<id>/ano_eje=<year>/file_id=<file>``, and then the source files it
+carried under ``files/batch=<id>``. A replayed batch rewrites its own folders,
+so a stop neither loses nor repeats rows.
+
+Reading picks each year's preferred file among those arrived (best variant,
+then newest version, then highest id) and scans only that file's partitions.
+A newer file thus replaces a year without a rewrite of the rows before it.
 """
 
 from __future__ import annotations
@@ -27,50 +20,38 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from erario.schema import LEDGER_COLUMNS, STAMP_COLUMN
-from erario.sources.catalog import collect_entries, ledger_catalog
-from erario.sources.ledger import conform
+from erario.sources.ledger import REQUIRED_LEDGER_COLUMN, Ledger
 
-# Files of every version count: the stream keeps the newest preferred file seen.
+# Files of every version count: the newest preferred file seen wins.
 NO_CUTOFF = dt.datetime(9999, 12, 31, tzinfo=dt.timezone.utc)
 
 
-def _land_batch(spark: SparkSession, landed_files: DataFrame, out_path: str):
-    staged_path, files_path, landed_path = f"{out_path}/_staged", f"{out_path}/_files", f"{out_path}/landed"
-
+def _land_batch(out_path: str):
     def land(batch: DataFrame, batch_id: int) -> None:
-        (batch.write.mode("overwrite").partitionBy("ano_eje")
-         .parquet(f"{staged_path}/batch={batch_id}"))
-        (batch.select("file_id").distinct().write.mode("overwrite")
-         .parquet(f"{files_path}/batch={batch_id}"))
-        touched = [r.ano_eje for r in batch.select("ano_eje").distinct().collect()]
-        if not touched:
-            return
-        arrived = spark.read.parquet(files_path).select("file_id").distinct()
-        candidates = landed_files.join(F.broadcast(arrived), "file_id", "left_semi")
-        catalog = ledger_catalog(candidates, NO_CUTOFF).where(F.col("ano_eje").isin(touched))
-        entries = collect_entries(catalog, "ano_eje")  # one row per touched year
-        if not entries:
-            return
-        staged = (spark.read.parquet(staged_path)
-                  .where(F.col("ano_eje").isin([e.key for e in entries])))
-        rows = conform(staged, entries, stamp=True)
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("ano_eje").parquet(landed_path))
+        (batch.write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy("ano_eje", "file_id").parquet(f"{out_path}/rows/batch={batch_id}"))
+        (batch.select(F.col("file_id").cast("bigint")).distinct().write.mode("overwrite")
+         .parquet(f"{out_path}/files/batch={batch_id}"))
 
     return land
 
 
-def start_landing(spark: SparkSession, arrivals: str, schema, landed_files: DataFrame, out_path: str,
-                  checkpoint: str, files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
+def start_landing(spark: SparkSession, arrivals: str, schema, out_path: str, checkpoint: str,
+                  files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
     """Start the landing stream; ``available_now`` processes what has arrived and stops."""
     stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
               .parquet(arrivals))
-    writer = (stream.writeStream.foreachBatch(_land_batch(spark, landed_files, out_path))
-              .option("checkpointLocation", checkpoint))
+    writer = stream.writeStream.foreachBatch(_land_batch(out_path)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def read_landed(spark: SparkSession, out_path: str) -> DataFrame:
-    """The landed table in the published column order."""
-    return spark.read.parquet(f"{out_path}/landed").select(*LEDGER_COLUMNS, STAMP_COLUMN)
+def read_landed(spark: SparkSession, out_path: str, landed_files: DataFrame) -> DataFrame:
+    """Each year's rows of its preferred file, in the published column order.
+
+    A year whose preferred file lacks ``finalidad`` has no rows.
+    """
+    arrived = spark.read.parquet(f"{out_path}/files").select("file_id").distinct()
+    rows = spark.read.parquet(f"{out_path}/rows")
+    ledger = Ledger(rows, landed_files.join(arrived, "file_id", "left_semi"), NO_CUTOFF)
+    return ledger.current(require=[REQUIRED_LEDGER_COLUMN], stamp=True).select(*LEDGER_COLUMNS, STAMP_COLUMN)

@@ -1,21 +1,23 @@
 """Writing jobs: sinks, reruns, state after data, and the shape of the plans."""
 
 import glob
-import os
 
 import pytest
 from pyspark.sql import functions as F
 
-from erario.plans import history, live, registers, summaries, transfers, watchlist
-from erario.plans.state import read_state
+from ledger_rows import ledger
+
+from erario.plans import bookkeeping, history, live, registers, summaries, transfers, watchlist
+from erario.plans.state import current_state
 from erario.sinks.csv import write_csv
 from erario.sinks.tables import ColumnMismatch, append_checked, read_table, replace_years, write_years
 from erario.sources.published import read_published
 
 
-def _latest_state(out_dir):
-    folders = sorted(glob.glob(f"{out_dir}/state/*"), key=os.path.getmtime)
-    return folders[-1]
+def _state(spark, out_dir):
+    """What the jobs recorded under ``out_dir``: version by dataset and item."""
+    nothing = spark.createDataFrame([], "dataset string, item string, version string, fingerprint string, n_keys int")
+    return {(r.dataset, r.item): r.version for r in current_state(spark, out_dir, nothing).collect()}
 
 
 def test_append_checked_refuses_other_column_order(spark, sf0001, work_dir):
@@ -59,45 +61,80 @@ def test_csv_round_trip_keeps_text_and_plain_numbers(spark, work_dir):
     assert back.asDict() == {"a": " 016", "b": "", "c": "", "d": "12345678.9"}
 
 
-def test_live_refresh_rebuilds_then_skips(spark, sf0001, work_dir):
+def test_jobs_share_a_state_and_write_once(spark, sf0001, work_dir):
     first = live.run_live_refresh(spark, sf0001, work_dir).collect()
-    assert first[0].status == "rebuilt"
-    report = spark.read.option("header", "true").csv(f"{work_dir}/{live.SECTOR_REPORT}")
-    assert report.count() == live.live_refresh(spark, sf0001).count()
-    second = live.run_live_refresh(spark, sf0001, work_dir, state_in=_latest_state(work_dir)).collect()
-    assert second[0].status == "skip"
-
-
-def test_history_archive_adds_a_year_once(spark, sf0001, work_dir):
-    first = history.run_history_archive(spark, sf0001, work_dir).collect()
-    assert [(r.item, r.status) for r in first] == [("2025", "archived")]
-    state_path = _latest_state(work_dir)
-    assert "2025" in {r.item for r in read_state(spark, state_path).where("dataset = 'historico'").collect()}
-    second = history.run_history_archive(spark, sf0001, work_dir, state_in=state_path).collect()
-    assert second == []
-    stored = read_table(spark, f"{work_dir}/{history.SECTOR_HISTORY}")
-    assert stored.count() == history.history_archive(spark, sf0001).count()
+    assert [(r.item, r.status) for r in first] == [("2026", "written")]
+    report = read_published(spark, f"{work_dir}/{live.SECTOR_REPORT}")
+    assert report.count() == first[0].rows > 0
+    archived = history.run_history_archive(spark, sf0001, work_dir).collect()
+    assert [(r.item, r.status) for r in archived] == [("2025", "written")]
+    state = _state(spark, work_dir)
+    assert state["resumen_vivo", "2026"] == "2026-11-28 07:41:19" and ("historico", "2025") in state
+    assert [r.status for r in live.run_live_refresh(spark, sf0001, work_dir).collect()] == ["skipped"]
+    assert history.run_history_archive(spark, sf0001, work_dir).collect() == []
+    assert _state(spark, work_dir) == state
     with pytest.raises(history.OpenYear):
         history.history_archive(spark, sf0001, years=[2026])
 
 
-def test_regional_transfers_upsert(spark, sf0001, work_dir):
-    path = f"{work_dir}/transferencias"
-    status = transfers.run_regional_transfers(spark, sf0001, path, years=[2025, 2026]).collect()
-    assert {r.item: r.status for r in status} == {"2025": "stored", "2026": "stored"}
-    assert read_table(spark, path).count() == transfers.transfer_report(spark, sf0001, [2025, 2026]).count()
-    with pytest.raises(transfers.FailedYears):
-        transfers.run_regional_transfers(spark, sf0001, path, years=[2018], forced=True)
+def test_archive_writes_neither_history_when_one_has_other_columns(spark, sf0001, work_dir):
+    write_years(spark.createDataFrame([(2020, "x")], "ano_eje int, other string"), f"{work_dir}/{history.ENTITY_HISTORY}")
+    with pytest.raises(ColumnMismatch):
+        history.run_history_archive(spark, sf0001, work_dir)
+    assert read_table(spark, f"{work_dir}/{history.SECTOR_HISTORY}") is None
+    assert _state(spark, work_dir) == {}
+
+
+def test_regional_transfers_store_what_they_can(spark, sf0001, work_dir):
+    run = transfers.run_regional_transfers(spark, sf0001, work_dir, years=[2018, 2025, 2026])
+    status = {r.item: r for r in run.status.collect()}
+    assert {y: r.status for y, r in status.items()} == {"2018": "failed", "2025": "written", "2026": "written"}
+    assert status["2018"].error == "no landed file"
+    assert {r.ano_eje: r.filas for r in run.year_totals.collect()} == {
+        int(y): r.rows for y, r in status.items() if r.rows}
+    assert run.government_totals.count() > 0
+    again = transfers.run_regional_transfers(spark, sf0001, work_dir, years=[2026])
+    assert [r.status for r in again.status.collect()] == ["skipped"]
 
 
-def test_register_extracts_write_marked_csv(spark, sf0001, work_dir):
+def test_register_extracts_are_marked_and_follow_the_files(spark, sf0001, work_dir):
     status = registers.run_register_extracts(spark, sf0001, work_dir).collect()
-    assert {r.status for r in status} == {"extracted"}
+    assert len(status) == 7 and {r.status for r in status} == {"written"}
     for r in status:
-        part = glob.glob(f"{work_dir}/inv_{r.dataset}/part-*.csv")[0]
-        assert open(part, "rb").read(3) == b"\xef\xbb\xbf"
-    written = sum(read_published(spark, f"{work_dir}/inv_{r.dataset}").count() for r in status)
-    assert written == registers.register_extracts(spark, sf0001).count()
+        path = registers.extract_path(work_dir, r.item)
+        assert all(open(part, "rb").read(3) == b"\xef\xbb\xbf" for part in glob.glob(f"{path}/part-*.csv"))
+        assert read_published(spark, path).count() == r.rows
+    assert {r.status for r in registers.run_register_extracts(spark, sf0001, work_dir).collect()} == {"skipped"}
+    nobody = registers.run_register_extracts(spark, sf0001, work_dir, entities=["999"]).collect()
+    assert {(r.status, r.error) for r in nobody} == {("failed", "no active project key")}
+
+
+def test_scheduled_runs_pass_on_what_they_stored(spark, sf0001):
+    runs = {}
+    for r in bookkeeping.scheduled_runs(spark, sf0001).collect():
+        runs.setdefault(r.run, {})[r.dataset, r.item] = (r.version, r.rows, r.written_in)
+    assert sorted(runs) == [1, 2, 3, 4, 5]
+    assert runs[3] == runs[2]
+    for stored in runs.values():
+        assert not {i for d, i in stored if d == "historico"} & {i for d, i in stored if d == "resumen_vivo"}
+    archived = {k: v for k, v in runs[1].items() if k[0] == "historico"}
+    assert archived and archived.items() <= runs[5].items()
+    assert runs[5]["historico", "2026"][2] == 5
+
+
+def test_gate_needs_both_tiers_in_one_scan(spark):
+    # Made-up rows: 2024 has both tiers, 2025 only the focus sector.
+    pension = {"sector_nombre": "ECONOMIA Y FINANZAS", "pliego_nombre": "OFICINA DE NORMALIZACION PREVISIONAL"}
+    rows = ledger(spark, [{"ano_eje": 2024}, {"ano_eje": 2024, **pension}, {"ano_eje": 2025}])
+    gate = summaries.gate_required_tiers(spark, [2023, 2024, 2025], rows)
+    assert sorted(map(tuple, gate.collect())) == [
+        (2023, "Detalle MINEM"), (2023, "Detalle ONP"), (2025, "Detalle ONP")]
+
+
+def test_gate_and_backfill_scan_the_ledger_once(spark, sf0001):
+    for query in (summaries.gate_required_tiers_at, history.history_backfill):
+        plan = query(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("Relation [") == 1
 
 
 def test_watchlist_reports_unmatched_codes(spark, sf0001, work_dir):
