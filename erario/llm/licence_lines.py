@@ -75,7 +75,12 @@ def fit_licences(docs: DataFrame, sample: int = SAMPLE_LINES) -> LogisticRegress
     """Train on the templates and on at most ``sample`` lines of ``docs``, picked by hash, as the unknown class."""
     # Lines made of template words alone are notices, not ordinary text.
     notice_words = F.array_distinct(F.flatten(F.array(*(_terms(F.lit(t)) for own in TEMPLATES.values() for t in own))))
-    ordinary = written(_lines(docs).where(F.length("line") < 2000).orderBy(F.xxhash64("line")).limit(sample), "lines").where(
+    # Lines are thinned out before the sort, so what meets there depends on the sample, not on the table. Hashing
+    # them with their document keeps a frequent line from filling the sample.
+    draw = F.pmod(F.xxhash64("doc_id", "line"), F.lit(1 << 32))
+    share = min(1.0, 4 * sample / max(docs.count(), 1))
+    ordinary = written(_lines(docs, "doc_id").where((F.length("line") < 2000) & (draw < share * (1 << 32))).orderBy(
+        draw).limit(sample).select("line"), "lines").where(
         F.size(F.array_intersect(_terms(F.col("line")), notice_words)) * 2 < F.size(_terms(F.col("line"))))
     known = _templates(docs.sparkSession).withColumn("weight", F.lit(50.0))
     rows = known.unionByName(ordinary.select(F.lit(float(len(FAMILIES))).alias("label"), "line", F.lit(1.0).alias("weight")))
