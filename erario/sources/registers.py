@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -73,17 +73,20 @@ def text_format(spark: SparkSession, path: str) -> TextFormat:
     return TextFormat("ISO-8859-1" if found.utf8 is False else "UTF-8", bool(found.open))
 
 
+def csv_reader(spark: SparkSession, form: TextFormat) -> DataFrameReader:
+    """A reader that keeps every field's text as it stands in the file."""
+    return (spark.read.option("encoding", form.charset).option("multiLine", form.multi_line)
+            .option("quote", '"').option("escape", '"').option("mode", "PERMISSIVE").option("inferSchema", "false")
+            .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false"))
+
+
 def read_register_csv(spark: SparkSession, path: str, form: TextFormat | None = None) -> DataFrame:
     """A register file or folder of files as text, with trimmed header names.
 
     Short rows are padded with NULLs. The whole line of every row with too few
     or too many fields also stands in ``_corrupt_record``, so nothing is lost.
     """
-    form = form or text_format(spark, path)
-    reader = (spark.read.option("header", "true").option("encoding", form.charset)
-              .option("multiLine", form.multi_line).option("quote", '"').option("escape", '"')
-              .option("mode", "PERMISSIVE").option("inferSchema", "false")
-              .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false"))
+    reader = csv_reader(spark, form or text_format(spark, path)).option("header", "true")
     names = [name.strip() for name in reader.csv(path).columns]
     return reader.schema(T.StructType([T.StructField(name, T.StringType()) for name in [*names, CORRUPT]])).csv(path)
 
