@@ -37,25 +37,26 @@ class _Order:
 
     def __init__(self, lanes: int, slots: int):
         self._base = np.arange(lanes) * slots
-        self._slots = slots
-        self._ids, self._streak = np.zeros(lanes * slots, np.uint16), np.zeros(lanes * slots, np.uint8)
+        self._mask = slots - 1
+        self._seen = np.zeros(lanes * slots, np.uint32)  # an id, and above it how often in a row it was right
         self._trust = np.tile(np.array([0.02, 0.3, 0.6, 0.85]) * _ONE, lanes).astype(np.int64)
+        self._lane = np.arange(0, 4 * lanes, 4)
 
     def look(self, context: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The predicted ids and the share of right predictions at such streaks."""
         n = len(context)
-        self._at = self._base[:n] + context % self._slots
-        self._guess = self._ids[self._at]
-        self._kind = np.arange(0, 4 * n, 4) + self._streak[self._at]
-        self._share = self._trust[self._kind]
+        self._at = self._base[:n] + (context & self._mask)
+        seen = self._seen.take(self._at)
+        self._guess, self._streak = seen & 0xFFFF, seen >> 16
+        self._kind = self._lane[:n] + self._streak
+        self._share = self._trust.take(self._kind)
         return self._guess, self._share
 
     def learn(self, ids: np.ndarray) -> None:
         """Take in the ids that did follow."""
         right = self._guess == ids
         self._trust[self._kind] = self._share + ((right * (_ONE - 512) + 256 - self._share) >> 4)
-        self._ids[self._at] = ids
-        self._streak[self._at] = np.where(right, np.minimum(self._kind % 4 + 1, 3), 0)
+        self._seen[self._at] = ids + (right * np.minimum(self._streak + 1, 3) << 16)
 
 
 class _Mixer:

@@ -7,6 +7,7 @@ import os
 from array import array
 
 import numpy as np
+import pandas as pd
 from tokenizers import Tokenizer
 
 from erario.llm.words import hash_runs
@@ -77,14 +78,16 @@ class TokenEncoder:
         cut[0] = True
         starts = np.flatnonzero(cut)
         sizes = np.diff(starts, append=len(data))
-        hashes, first, which = np.unique(hash_runs(data, sizes), return_index=True, return_inverse=True)
+        which, hashes = pd.factorize(hash_runs(data, sizes))
+        place = np.empty(len(hashes), dtype=np.int64)
+        place[which] = np.arange(len(which))  # any place where the piece stands
         found = [self._known.get(h) for h in hashes.tolist()]
         if len(self._known) > _CACHED_PIECES:
             self._known.clear()
         for i, known in enumerate(found):
             if known is None:
-                at = starts[first[i]]
-                found[i] = self._known[int(hashes[i])] = self._encode(data[at:at + sizes[first[i]]].tobytes())
+                at = starts[place[i]]
+                found[i] = self._known[int(hashes[i])] = self._encode(data[at:at + sizes[place[i]]].tobytes())
         lengths = np.array([len(one) for one in found]) // 4
         offsets = (np.cumsum(lengths) - lengths)[which]
         lengths = lengths[which]
