@@ -1,9 +1,9 @@
 """Removes boilerplate lines, which stand on many sites.
 
 HyperLogLog sketches count the distinct sites of every line; lines near the
-threshold are counted exactly. A line counts once for each setting (the lines
-before and after it), so that copies of a whole document, which repeat their
-lines in one setting, don't turn its text into boilerplate.
+threshold are counted exactly. What passes is counted again with each group of
+alike documents standing for one site, so that a text copied to many sites
+doesn't turn into boilerplate.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from erario.llm.alike_texts import alike_texts
 from erario.llm.tables import written
 from erario.sources.tables import Tables
 
@@ -32,28 +33,35 @@ def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), use), 1)
 
 
-def _settings(lines: Column) -> Column:
-    """Each line with a hash of the lines around it."""
-    return F.transform(lines, lambda line, i: F.struct(
-        line.alias("line"), F.xxhash64(F.get(lines, i - 1), F.get(lines, i + 1)).alias("around")))
+def _spread_lines(sites: DataFrame, min_sites: int) -> DataFrame:
+    """Each ``line`` with at least ``min_sites`` of the distinct rows of ``line`` and ``site``."""
+    repeated = sites.groupBy("line").agg(F.min("site").alias("low"), F.max("site").alias("high")).where("low < high")
+    spread = written(sites.join(repeated.select("line"), "line").groupBy("line").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("site", _LG_K)).alias("sites")), "line-sites")
+    near = spread.where(F.abs(F.col("sites") - min_sites) <= min_sites * _NEAR).select("line")
+    exact = sites.join(near, "line").groupBy("line").agg(F.countDistinct("site").alias("sites"))
+    return spread.where(F.col("sites") > min_sites * (1 + _NEAR)).select("line").unionByName(
+        exact.where(F.col("sites") >= min_sites).select("line"))
 
 
 def boilerplate_lines(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     """The hash ``line`` of each line that stands on at least ``min_sites`` distinct ``source`` values.
 
+    A group of alike documents counts for one of the sites that show the line.
     Lines are compared without outer spaces. Blank lines, null texts and rows
     without source count for nothing.
     """
-    settings = written(docs.where("source is not null and text is not null").select(
-        "source", F.explode(_bound(_line_hashes(), _settings)).alias("at"))
-        .where("at.line is not null").groupBy("at.line", "at.around").agg(F.min("source").alias("site")), "line-settings")
-    repeated = settings.groupBy("line").agg(F.min("site").alias("low"), F.max("site").alias("high")).where("low < high")
-    spread = written(settings.join(repeated.select("line"), "line").groupBy("line").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("site", _LG_K)).alias("sites")), "line-sites")
-    near = spread.where(F.abs(F.col("sites") - min_sites) <= min_sites * _NEAR).select("line")
-    exact = settings.join(near, "line").groupBy("line").agg(F.countDistinct("site").alias("sites"))
-    return spread.where(F.col("sites") > min_sites * (1 + _NEAR)).select("line").unionByName(
-        exact.where(F.col("sites") >= min_sites).select("line"))
+    placed = docs.where("source is not null and text is not null")
+    lines = written(placed.select(
+        F.xxhash64("text").alias("id"), F.xxhash64("source").alias("site"), F.explode(_line_hashes()).alias("line"))
+        .where("line is not null"), "text-lines")
+    wide = written(_spread_lines(written(lines.select("line", "site").distinct(), "sites-of-lines"), min_sites), "wide-lines")
+    # Mixing the group into the site picks any of the group's sites, not the same one for all groups.
+    mixed = F.col("site").bitwiseXOR(F.xxhash64("group"))
+    return lines.join(wide, "line").join(alike_texts(placed), "id", "left").select(
+        "line", "site", F.coalesce("component", "id").alias("group")).groupBy("line", "group").agg(
+        F.min(mixed).alias("site")).groupBy("line").agg(F.countDistinct(mixed).alias("sites")).where(
+        F.col("sites") >= min_sites).select("line")
 
 
 def remove_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:

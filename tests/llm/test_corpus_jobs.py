@@ -175,6 +175,16 @@ def test_boilerplate_goes_and_copied_documents_stay(spark):
     assert all(found[i] == texts[i] for i in range(40, 80))
 
 
+def test_boilerplate_blocks_go_and_near_copies_stay(spark):
+    footer = "\nAbout this site\n\nContact and imprint\n\nWrite to our office"
+    texts = [words(i, 60) + footer for i in range(40)]
+    copied = [words(i, 30) for i in range(9000, 9008)]
+    texts += ["\n".join([*copied[:i % 8], copied[i % 8] + f" changed{i}", *copied[i % 8 + 1:]]) for i in range(40)]
+    found = {r.doc_id: r.text for r in line_spread.without_boilerplate(table(spark, texts)).collect()}
+    assert all(found[i].strip() == words(i, 60) for i in range(40))
+    assert all(found[i] == texts[i] for i in range(40, 80))
+
+
 def test_licence_notices_are_told_apart(spark):
     texts = [words(i, 40) for i in range(60)] + ["text\nReleased under the MIT License.", "the licence of the house"]
     docs = table(spark, texts)
