@@ -17,7 +17,9 @@ from erario.llm.alike_texts import alike_texts
 from erario.llm.tables import written
 from erario.sources.tables import Tables
 
-MIN_SITES = 15
+MIN_SITES = 5
+# Lines of fewer characters, such as a single common word, repeat by chance and must stand on more sites.
+SHORT_LINE, SHORT_LINE_SITES = 20, 15
 # Estimates within this share of the threshold are counted exactly (a sketch errs by about 1.6 %).
 _NEAR = 0.15
 _LG_K = 12
@@ -28,6 +30,11 @@ def _line_hashes() -> Column:
     return F.expr("transform(split(text, '\\n'), line -> if(trim(line) = '', null, xxhash64(trim(line))))")
 
 
+def _short_lines() -> Column:
+    """Whether each line without outer spaces is a short one."""
+    return F.expr(f"transform(split(text, '\\n'), line -> length(trim(line)) < {SHORT_LINE})")
+
+
 def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use`` of ``value``, which is worked out once per row however often it is used."""
     return F.element_at(F.transform(F.array(value), use), 1)
@@ -44,24 +51,27 @@ def _spread_lines(sites: DataFrame, min_sites: int) -> DataFrame:
         exact.where(F.col("sites") >= min_sites).select("line"))
 
 
-def boilerplate_lines(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
+def boilerplate_lines(docs: DataFrame, min_sites: int = MIN_SITES, short_line_sites: int = SHORT_LINE_SITES) -> DataFrame:
     """The hash ``line`` of each line that stands on at least ``min_sites`` distinct ``source`` values.
 
+    Lines of fewer than ``SHORT_LINE`` characters need ``short_line_sites``.
     A group of alike documents counts for one of the sites that show the line.
     Lines are compared without outer spaces. Blank lines, null texts and rows
     without source count for nothing.
     """
     placed = docs.where("source is not null and text is not null")
     lines = written(placed.select(
-        F.xxhash64("text").alias("id"), F.xxhash64("source").alias("site"), F.explode(_line_hashes()).alias("line"))
-        .where("line is not null"), "text-lines")
+        F.xxhash64("text").alias("id"), F.xxhash64("source").alias("site"),
+        F.explode(F.arrays_zip(_line_hashes().alias("line"), _short_lines().alias("short"))).alias("at"))
+        .where("at.line is not null").select("id", "site", "at.line", "at.short"), "text-lines")
     wide = written(_spread_lines(written(lines.select("line", "site").distinct(), "sites-of-lines"), min_sites), "wide-lines")
     # Mixing the group into the site picks any of the group's sites, not the same one for all groups.
     mixed = F.col("site").bitwiseXOR(F.xxhash64("group"))
     return lines.join(wide, "line").join(alike_texts(placed), "id", "left").select(
-        "line", "site", F.coalesce("component", "id").alias("group")).groupBy("line", "group").agg(
-        F.min(mixed).alias("site")).groupBy("line").agg(F.countDistinct(mixed).alias("sites")).where(
-        F.col("sites") >= min_sites).select("line")
+        "line", "short", "site", F.coalesce("component", "id").alias("group")).groupBy(
+        "line", "short", "group").agg(F.min(mixed).alias("site")).groupBy("line", "short").agg(
+        F.countDistinct(mixed).alias("sites")).where(
+        F.col("sites") >= F.when(F.col("short"), short_line_sites).otherwise(min_sites)).select("line")
 
 
 def remove_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:

@@ -185,6 +185,14 @@ def test_boilerplate_blocks_go_and_near_copies_stay(spark):
     assert all(found[i] == texts[i] for i in range(40, 80))
 
 
+def test_few_sites_make_boilerplate_but_not_of_short_lines(spark):
+    texts = [f"{words(i, 60)}\nAnd.\nSubscribe to our weekly letter" for i in range(8)]
+    found = line_spread.without_boilerplate(table(spark, texts)).collect()
+    assert {r.doc_id: r.text for r in found} == {i: f"{words(i, 60)}\nAnd." for i in range(8)}
+    rare = table(spark, texts[:4])
+    assert {r.text for r in line_spread.without_boilerplate(rare).collect()} == set(texts[:4])
+
+
 def test_licence_notices_are_told_apart(spark):
     texts = [words(i, 40) for i in range(60)] + ["text\nReleased under the MIT License.", "the licence of the house"]
     docs = table(spark, texts)
