@@ -31,12 +31,19 @@ _EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "m
 _INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins",
            "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var",
            "wbr"}
-# Elements, and words in class, id or role, that hold something beside the article.
+# Elements, and names in class, id or role, that hold something beside the article.
 _ASIDE_TAGS = {"nav", "footer", "aside", "form", "dialog", "menu", "button", "select"}
 _ASIDE_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "sponsor", "sponsored", "promo", "cookie", "cookies",
                 "consent", "notice", "banner", "popup", "modal", "comment", "comments", "disqus", "replies", "sidebar",
                 "menu", "nav", "navbar", "navigation", "breadcrumb", "breadcrumbs", "footer", "share", "sharing",
                 "social", "related", "newsletter", "subscribe", "masthead"}
+# Words that such names are joined with; with any other word (has-sidebar, related-work) they tell nothing.
+_LAYOUT_NAMES = {"area", "bar", "block", "bottom", "box", "button", "buttons", "container", "content", "head", "header",
+                 "inner", "item", "items", "left", "links", "list", "main", "outer", "page", "panel", "post", "posts",
+                 "right", "section", "site", "slot", "thread", "top", "widget", "wrap", "wrapper"}
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+# Words in elements named so score this much of what others do.
+_ASIDE_SCORE = 0.1
 _ARTICLE = {"article", "main"}
 _DEFAULTS = {"word": 1.0, "link word": 0.2, "": -0.5}
 
@@ -69,37 +76,45 @@ def _pieces(page: str) -> Iterator[tuple[str, str, str]]:
             at = end.start() if end else len(page)
 
 
-def _is_aside(name: str, attributes: str, in_article: bool) -> bool:
-    if name in _ASIDE_TAGS or name == "header" and not in_article:
-        return True
-    if name in ("body", "html", *_ARTICLE) or not attributes:
+def _is_named_aside(name: str, attributes: str) -> bool:
+    """Whether a name in class, id or role says that the element lies beside the article."""
+    if name in ("body", "html", *_ARTICLE, *_HEADINGS) or not attributes:
         return False
-    named = " ".join("".join(found) for found in _NAMES.findall(attributes)).lower()
-    return not _ASIDE_NAMES.isdisjoint(_NAME_PARTS.findall(named))
+    names = " ".join("".join(found) for found in _NAMES.findall(attributes)).lower().split()
+    parts = (set(_NAME_PARTS.findall(one)) for one in names)
+    return any(own & _ASIDE_NAMES and own <= _ASIDE_NAMES | _LAYOUT_NAMES for own in parts)
 
 
 def read_page(page: str) -> list[tuple[str, int, int, str, bool]]:
     """The page as rows of (feature, count, block, text, inside a marked article).
 
     Features are ``word`` and ``link word`` with their number, and tags by name.
-    What lies in menus, adverts and other elements beside the article counts as
-    its tags alone.
+    What lies in menus, forms and other elements beside the article counts as
+    its tags alone. Words in elements that are only named like such ones have
+    ``aside`` before their feature. An element that holds a marked article is
+    none of these from there on.
     """
     rows, block, links, article = [], 0, 0, 0
-    aside, depth = "", 0
+    # The open element beside the article, by its tag and by its names, and how deep it is nested in its like.
+    tagged, named = ["", 0], ["", 0]
     for kind, name, attributes in _pieces(page):
         if kind == "text":
-            if not aside:
-                rows.append(("link word" if links else "word", len(name.split()), block, name, article > 0))
+            if not tagged[0]:
+                feature = ("aside " if named[0] else "") + ("link word" if links else "word")
+                rows.append((feature, len(name.split()), block, name, article > 0))
             continue
         opens = kind == "open" and not attributes.endswith("/") and name not in _EMPTY
-        if aside:
-            if name == aside:
-                depth += 1 if opens else -1 if kind == "close" else 0
-                if not depth:
-                    aside = ""
-        elif opens and _is_aside(name, attributes, article > 0):
-            aside, depth = name, 1
+        if opens and name in _ARTICLE and not article:
+            tagged[0] = named[0] = ""
+        for around, starts in ((tagged, lambda: name in _ASIDE_TAGS or name == "header" and not article),
+                               (named, lambda: _is_named_aside(name, attributes))):
+            if around[0]:
+                if name == around[0]:
+                    around[1] += 1 if opens else -1 if kind == "close" else 0
+                    if not around[1]:
+                        around[0] = ""
+            elif opens and starts():
+                around[:] = name, 1
         if name == "a":
             links = max(0, links + (1 if opens else -1))
         if name in _ARTICLE:
@@ -114,20 +129,36 @@ def read_page(page: str) -> list[tuple[str, int, int, str, bool]]:
     return rows
 
 
-def main_text(page: str | None, weights: dict[str, float]) -> str:
-    """The text of the page's best-scoring stretch, whole blocks joined by two line feeds."""
-    rows = read_page(page or "")
-    total, start, best, span = 0.0, 0, 0.0, (0, 0)
+def _best_stretch(rows: list[tuple[str, int, int, str, bool]], weights: dict[str, float]) -> tuple[float, int, int]:
+    """The greatest sum of any stretch of rows, with its first row and the one after its last."""
+    total, start, best = 0.0, 0, (0.0, 0, 0)
     for i, (feature, count, _, _, _) in enumerate(rows):
         if total <= 0:
             total, start = 0.0, i
         total += count * weights.get(feature, weights[""])
-        if total > best:
-            best, span = total, (start, i + 1)
+        if total > best[0]:
+            best = total, start, i + 1
+    return best
+
+
+def main_text(page: str | None, weights: dict[str, float]) -> str:
+    """The text of the page's best-scoring stretch, whole blocks joined by two line feeds.
+
+    The words of elements named like something beside the article are left out,
+    unless they outweigh all others even at their lower score.
+    """
+    everything = read_page(page or "")
+    rows = [row for row in everything if not row[0].startswith("aside ")]
+    best, start, stop = _best_stretch(rows, weights)
+    if len(rows) < len(everything):
+        inner = [(row[0].removeprefix("aside "), *row[1:]) for row in everything if row[0] not in ("word", "link word")]
+        inner_best, *span = _best_stretch(inner, weights)
+        if inner_best * _ASIDE_SCORE > best:
+            rows, best, (start, stop) = inner, inner_best, span
     if not best:
         return ""
     blocks: dict[int, list[str]] = {}
-    first, last = rows[span[0]][2], rows[span[1] - 1][2]
+    first, last = rows[start][2], rows[stop - 1][2]
     for _, _, block, text, _ in rows:
         if text and first <= block <= last:
             blocks.setdefault(block, []).append(text)
@@ -140,7 +171,8 @@ def _feature_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         inside, outside = Counter(), Counter()
         for page in batch.column("html").to_pylist():
             for feature, count, _, _, marked in read_page(page):
-                (inside if marked else outside)[feature] += count
+                if not feature.startswith("aside "):
+                    (inside if marked else outside)[feature] += count
         names = list(inside | outside)
         yield pa.RecordBatch.from_arrays([pa.array(names, pa.string()), pa.array([inside[n] for n in names], pa.int64()),
                                           pa.array([outside[n] for n in names], pa.int64())],

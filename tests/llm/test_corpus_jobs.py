@@ -225,6 +225,19 @@ def test_page_text_is_the_article():
     assert page_text.main_text(None, weights) == page_text.main_text("", weights) == ""
 
 
+def test_names_of_wrappers_and_headings_hide_no_article():
+    weights = {"word": 0.5, "link word": 0.2, "": -0.1}
+    story = "<p>A long story of many words about the river and the house beside it.</p>"
+    text = page_text.main_text(story, weights)
+    for names in ("layout has-sidebar", "no-sidebar", "sidebar"):
+        assert page_text.main_text(f'<header>Site</header><div class="{names}">{story}</div>', weights) == text
+    for start, end in (('<div class="menu">', "</div>"), ("<form>", "</form>")):
+        assert page_text.main_text(f"{start}<article>{story}</article>{end}", weights) == text
+    page = f"""<article>{story}<h2 id="social">Effects</h2><div class="ad-box">Buy now</div>
+        <section id="related-work"><p>Others wrote too.</p></section></article>"""
+    assert page_text.main_text(page, weights) == f"{text}\n\nEffects\n\nOthers wrote too."
+
+
 def test_pipeline_keeps_columns_and_packs_what_is_left(spark, sf0001):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet")
     for _, stage in corpus_pipeline.STAGES[:-1]:
