@@ -200,6 +200,18 @@ def test_licence_notices_are_told_apart(spark):
     assert [(r.doc_id, r.licence) for r in found] == [(60, "mit")]
 
 
+def test_notices_in_other_words_than_the_templates(spark):
+    notices = {"This project is distributed under the MIT license": "mit", "SPDX-License-Identifier: Apache-2.0 OR ISC": "apache",
+               "The code is licensed under the Mozilla Public License": "mozilla", "GNU General Public License v2": "gpl",
+               "Code released under the GPL, version 3 or later": "gpl", "the new BSD license": "bsd",
+               "Photos are licensed under Creative Commons Attribution": "creative commons",
+               "(c) 2020 Stone House. All rights reserved": "reserved", "The MIT License (MIT)": "mit"}
+    others = ["He studied at MIT for a winter", "the apache of the river", "rights of the house", "a public letter"]
+    docs = table(spark, [words(i, 40) for i in range(60)] + [*notices, *others])
+    found = licence_lines.find_licences(docs, licence_lines.fit_licences(docs)).collect()
+    assert {r.line: r.licence for r in found} == notices
+
+
 def test_languages_and_quality_on_held_out_rows(spark):
     lang = {i: ("en", "xx")[i % 2] for i in range(200)}
     texts = [words(i, 60, lang[i]) for i in range(200)]
