@@ -19,12 +19,12 @@ _LETTER[[*range(65, 91), *range(97, 123)]] = True
 _MARK[[ord(c) for c in ".,;:!?%&$#*-"]] = True
 
 
-def tokenizer_json(folder: str | None = None) -> str:
-    """The tokenizer's definition, read where the job starts, so that tasks need no file.
+def tokenizer_json(folder: str | None = None, name: str = TOKENIZER_FILE) -> str:
+    """The definition of the tokenizer ``name``, read where the job starts, so that tasks need no file.
 
     ``folder`` defaults to the environment variable TOKENIZER_DIR.
     """
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), encoding="utf-8") as source:
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as source:
         return source.read()
 
 
