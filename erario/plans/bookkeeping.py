@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from erario.functions.calendar import local_date, parse_as_of
 from erario.plans import history, live, registers, transfers
+from erario.plans.outcome import JobFailed
 from erario.plans.registers import DEFAULT_ENTITIES, REGISTER_STATE
 from erario.plans.refresh import ARCHIVE_STATE, LIVE_STATE
 from erario.plans.state import STATE_COLUMNS, current_state, replace_dataset, upsert
@@ -51,9 +53,18 @@ def run_status(spark: SparkSession, root: str, as_of=None, years=STATUS_YEARS) -
     return reduce(DataFrame.unionByName, [
         history.run_history_archive(spark, root, scratch_path(spark, "archive"), as_of),
         live.run_live_refresh(spark, root, scratch_path(spark, "live"), as_of),
-        transfers.run_regional_transfers(spark, root, scratch_path(spark, "transfers"), years, as_of).status,
-        registers.run_register_extracts(spark, root, scratch_path(spark, "registers"), as_of,
-                                        existing=[r.item for r in stored])])
+        _status(lambda: transfers.run_regional_transfers(
+            spark, root, scratch_path(spark, "transfers"), years, as_of).status),
+        _status(lambda: registers.run_register_extracts(
+            spark, root, scratch_path(spark, "registers"), as_of, existing=[r.item for r in stored]))])
+
+
+def _status(job: Callable[[], DataFrame]) -> DataFrame:
+    """What the job did with each item, whether or not it failed at its end."""
+    try:
+        return job()
+    except JobFailed as failed:
+        return failed.status
 
 
 def run_jobs(spark: SparkSession, root: str, out_dir: str, as_of=None, entities=DEFAULT_ENTITIES,
@@ -74,7 +85,7 @@ def run_jobs(spark: SparkSession, root: str, out_dir: str, as_of=None, entities=
     outcomes = []
     for dataset, job in jobs.items():
         try:
-            outcomes.append(job())
+            outcomes.append(_status(job))
         except Exception as problem:
             outcomes.append(spark.createDataFrame([(dataset, None, "failed", None, str(problem))], STATUS_SCHEMA))
     return reduce(DataFrame.unionByName, outcomes)

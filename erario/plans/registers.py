@@ -17,6 +17,7 @@ from erario.functions.codes import key_from_label, key_strip_decimal
 from erario.operators.filters import filter_project_rows, is_national
 from erario.operators.joins import checked_broadcast
 from erario.operators.aggregates import exact_sum
+from erario.plans.outcome import JobFailed
 from erario.plans.state import current_state, record_state, upsert
 from erario.plans.summaries import sector_summary_rows
 from erario.schema import REGISTER_COLUMNS, STAMP_COLUMN, STATUS_SCHEMA
@@ -187,8 +188,9 @@ def run_register_extracts(spark: SparkSession, root: str, out_dir: str, as_of=No
                           initial: DataFrame | None = None, existing: list[str] | None = None) -> DataFrame:
     """Write one CSV extract (with byte-order mark) per stale register under ``out_dir``, then record them.
 
-    Returns the status of every register. One that fails does not stop the
-    others; all fail when no project key is active. ``initial`` stands for the
+    Returns the status of every register. One that fails, even while it is
+    read, does not stop the others. The run fails at its end (``JobFailed``)
+    when every register does, as when no project key is active. ``initial`` stands for the
     state before any job recorded one there (default: the table folder's
     ``control_versions``), ``existing`` for the registers whose extract
     exists (default: those found under ``out_dir``).
@@ -201,32 +203,58 @@ def run_register_extracts(spark: SparkSession, root: str, out_dir: str, as_of=No
     fingerprint = key_fingerprint(keys)
     current = fingerprint.first()
     if current.n_cuis == 0:
-        return spark.createDataFrame([(REGISTER_STATE, name, "failed", None, "no active project key")
-                                      for name in names], STATUS_SCHEMA)
+        return _ended(spark, [(REGISTER_STATE, name, "failed", None, "no active project key") for name in names])
     if existing is None:
         existing = [name for name in names if path_exists(spark, extract_path(out_dir, name))]
     decisions = stale_by_dependency(registers, state, fingerprint, existing, forced)
     stale = {r.dataset for r in decisions.where("stale").collect()}
     usable = [name for name in names if name in stale and registers.entry(name) is not None
               and registers.entry(name).has(REQUIRED_REGISTER_COLUMN)]
-    # One pass over the registers; the checkpoint feeds the counts and every file.
-    extracts = extract_rows(registers, keys, usable).checkpoint()
-    counts = {r.dataset: r["count"] for r in extracts.groupBy("dataset").count().collect()}
+    extracts, unreadable = _read_extracts(registers, keys, usable)
     status, processed = [], []
     for name in names:
         outcome, rows, error = "skipped", None, None
-        if name in usable:
+        if name in unreadable:
+            outcome, error = "failed", unreadable[name]
+        elif name in usable:
             try:
-                write_csv(extracts.where(F.col("dataset") == name).drop("dataset"), extract_path(out_dir, name),
-                          byte_order_mark=True)
-                outcome, rows = "written", counts.get(name, 0)
+                extract = extracts[name].where(F.col("dataset") == name)
+                rows = extract.count()
+                write_csv(extract.drop("dataset"), extract_path(out_dir, name), byte_order_mark=True)
+                outcome = "written"
                 processed.append(name)
             except Exception as problem:
-                outcome, error = "failed", str(problem)
+                outcome, rows, error = "failed", None, str(problem)
         elif name in stale:
             outcome = "failed"
             error = f"the file lacks {REQUIRED_REGISTER_COLUMN}" if registers.entry(name) else "no landed file"
         status.append((REGISTER_STATE, name, outcome, rows, error))
     if processed:
         record_state(spark, upsert(state, register_updates(registers, processed, current)), out_dir)
-    return spark.createDataFrame(status, STATUS_SCHEMA)
+    return _ended(spark, status)
+
+
+def _read_extracts(registers: Registers, keys: DataFrame, names: list[str]) -> tuple[dict[str, DataFrame], dict[str, str]]:
+    """Each register's extract, from one pass over all of them; or why it can't be read.
+
+    If the common pass fails, each register is read by itself.
+    """
+    try:
+        return dict.fromkeys(names, extract_rows(registers, keys, names).checkpoint()), {}
+    except Exception:
+        extracts, unreadable = {}, {}
+        for name in names:
+            try:
+                extracts[name] = extract_rows(registers, keys, [name]).checkpoint()
+            except Exception as problem:
+                unreadable[name] = str(problem)
+        return extracts, unreadable
+
+
+def _ended(spark: SparkSession, rows: list[tuple]) -> DataFrame:
+    """The status table; an error that carries it if every register failed."""
+    status = spark.createDataFrame(rows, STATUS_SCHEMA)
+    problems = {item: error for _, item, outcome, _, error in rows if outcome == "failed"}
+    if rows and len(problems) == len(rows):
+        raise JobFailed(problems, status)
+    return status

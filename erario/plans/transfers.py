@@ -19,6 +19,7 @@ from erario.operators.filters import (
     DONATIONS_ITEM, TRANSFER_PURPOSE, chain_flag, funding_flag, is_purpose, is_regional,
 )
 from erario.operators.labelling import regional_layout
+from erario.plans.outcome import JobFailed
 from erario.plans.state import current_state, record_state, replace_dataset, state_rows
 from erario.schema import AMOUNT_COLUMNS, MEASURES, REGIONAL_COLUMNS, REGIONAL_LABELS, STAMP_COLUMN, STATUS_SCHEMA
 from erario.sinks.tables import read_table, replace_years
@@ -198,8 +199,9 @@ def run_regional_transfers(spark: SparkSession, root: str, out_dir: str, years=D
     """Rebuild stale years, upsert them into the table under ``out_dir`` and record what it holds.
 
     A year is fresh when its stored rows carry the current file's version.
-    A year with no file, or whose file lacks ``finalidad``, fails without
-    stopping the others. ``initial`` stands for the state before any job
+    A year with no file, or whose file lacks ``finalidad``, doesn't stop the
+    others, but fails the run at its end (``JobFailed``, with the run as its
+    ``result``). A year without rows in its new file keeps its stored rows. ``initial`` stands for the state before any job
     recorded one there (default: the table folder's ``control_versions``).
     """
     from erario.plans.refresh import stale_by_stamp
@@ -216,17 +218,23 @@ def run_regional_transfers(spark: SparkSession, root: str, out_dir: str, years=D
     report = flagged_detail(ledger, regional_purpose_rows(ledger, written)[0])
     counts = {}
     if written:
+        report = report.checkpoint()  # counted and stored alike
+        counts = {r.ano_eje: r["count"] for r in report.groupBy("ano_eje").count().collect()}
         replace_years(spark, report, path)
         report = read_table(spark, path)
-        counts = {r.ano_eje: r["count"] for r in report.groupBy("ano_eje").count().collect()}
         record_state(spark, replace_dataset(state, TRANSFER_STATE, _stored_stamps(report)), out_dir)
     elif stored is not None:
         report = stored
-    reasons = {e.key: f"file {e.file_id} lacks {REQUIRED_LEDGER_COLUMN}" for e in rejected}
-    status = [(TRANSFER_STATE, str(y), "skipped", None, None) if not stale[y] else
-              (TRANSFER_STATE, str(y), "written", counts.get(y, 0), None) if y in written else
-              (TRANSFER_STATE, str(y), "failed", None, reasons.get(y, "no landed file")) for y in years]
-    return TransferRun(spark.createDataFrame(status, STATUS_SCHEMA), control_totals(report), entity_totals(report))
+    lacking = {e.key: f"file {e.file_id} lacks {REQUIRED_LEDGER_COLUMN}" for e in rejected}
+    problems = {str(y): lacking.get(y, "no landed file") for y in years if stale[y] and y not in written}
+    status = spark.createDataFrame([
+        (TRANSFER_STATE, str(y), "failed", None, problems[str(y)]) if str(y) in problems else
+        (TRANSFER_STATE, str(y), "written", counts.get(y, 0), None) if stale[y] else
+        (TRANSFER_STATE, str(y), "skipped", None, None) for y in years], STATUS_SCHEMA)
+    run = TransferRun(status, control_totals(report), entity_totals(report))
+    if problems:
+        raise JobFailed(problems, status, run)
+    return run
 
 
 # The transfer the regional report tracks: the ministry pays each regional

@@ -19,12 +19,13 @@ from erario.functions.codes import code_from_number
 from erario.operators.aggregates import exact_sum
 from erario.operators.filters import DONATIONS_ITEM, is_item
 from erario.operators.joins import anti_join, semi_join
-from erario.schema import LINE_KEY, STAMP_COLUMN, WATCHLIST_DIMENSIONS
+from erario.schema import LINE_KEY, STAMP_COLUMN, STATUS_SCHEMA, WATCHLIST_DIMENSIONS
 from erario.sources.catalog import DAILY_CATALOG_SQL, DAILY_ONLY, SOURCE_CATALOG_SQL
 from erario.sources.ledger import LEDGER_COLUMNS_SQL, Ledger, conform
 from erario.sources.tables import Tables
 
 HISTORY_YEARS = tuple(range(2021, 2026))
+HISTORY_DATASET = "ejecucion_historica"
 
 
 def watchlist_codes(matriz: DataFrame) -> DataFrame:
@@ -182,46 +183,6 @@ SELECT count(*) AS filas, count(DISTINCT CAST(CAST(trunc(proyecto) AS BIGINT) AS
 FROM matriz
 """
 
-_LINE_KEY_SQL = ", ".join(LINE_KEY)
-_DIMS_SQL = ", ".join(WATCHLIST_DIMENSIONS)
-
-
-def _watch_rows_sql(catalog_sql: str, year_filter: str) -> str:
-    return f"""
-WITH catalog AS ({catalog_sql}),
-codes AS ({WATCHLIST_CODES_SQL}),
-watched AS (
-    SELECT g.*, c.version AS _version FROM gasto g
-    JOIN catalog c ON g.file_id = c.file_id AND g.ano_eje = c.ano_eje
-    WHERE {year_filter} AND trim(g.rubro) = '13' AND g.producto_proyecto IN (SELECT code FROM codes)
-),
-lines AS (
-    SELECT {_LINE_KEY_SQL}, _version, max(monto_pim) AS pim_linea, sum(monto_devengado) AS devengado_linea
-    FROM watched GROUP BY ALL
-)
-"""
-
-
-LINE_COLLAPSE_SQL = _watch_rows_sql(DAILY_CATALOG_SQL, "g.ano_eje = 2026") + f"""
-SELECT {_LINE_KEY_SQL}, pim_linea, devengado_linea FROM lines
-"""
-
-LINE_ROLLUP_SQL = _watch_rows_sql(DAILY_CATALOG_SQL, "g.ano_eje = 2026") + f"""
-SELECT {_DIMS_SQL}, sum(pim_linea) AS monto_pim, sum(devengado_linea) AS monto_devengado
-FROM lines GROUP BY ALL
-"""
-
-WATCHLIST_CURRENT_SQL = _watch_rows_sql(DAILY_CATALOG_SQL, "g.ano_eje = 2026") + f"""
-SELECT {_DIMS_SQL}, sum(pim_linea) AS monto_pim, sum(devengado_linea) AS monto_devengado,
-       _version AS fecha_actualizacion_archivo
-FROM lines GROUP BY ALL
-"""
-
-WATCHLIST_HISTORY_SQL = _watch_rows_sql(SOURCE_CATALOG_SQL, "g.ano_eje BETWEEN 2021 AND 2025") + f"""
-SELECT {_DIMS_SQL}, sum(pim_linea) AS monto_pim, sum(devengado_linea) AS monto_devengado
-FROM lines GROUP BY ALL
-"""
-
 SEMI_WATCHLIST_SQL = f"""
 WITH catalog AS ({SOURCE_CATALOG_SQL})
 SELECT {", ".join("g." + c for c in LEDGER_COLUMNS_SQL.split(", "))}
@@ -260,16 +221,18 @@ def run_watchlist_current(spark: SparkSession, root: str, out_dir: str, as_of=No
 
 
 def run_watchlist_history(spark: SparkSession, root: str, out_dir: str, years=HISTORY_YEARS,
-                          as_of=None) -> tuple[DataFrame, list[int], DataFrame]:
-    """Publish the stacked history; returns (status, skipped years, unmatched codes)."""
+                          as_of=None) -> tuple[DataFrame, DataFrame]:
+    """Publish the stacked history; returns the status of every year and the unmatched codes.
+
+    A year without a landed file is reported as failed and left out.
+    """
     from erario.sinks.csv import write_csv
 
     tables = Tables(spark, root)
     ledger = Ledger(tables.gasto(), tables.landed_files(), as_of)
-    skipped = [y for y in years if ledger.entry(y) is None]
-    report = watchlist_history(spark, root, years, as_of)
+    report = watchlist_history(spark, root, years, as_of).checkpoint()  # published and counted
     write_csv(report, f"{out_dir}/ejecucion_historica_{min(years)}_{max(years)}")
-    codes = watchlist_codes(tables.matriz())
-    unmatched = unmatched_codes(codes, watchlist_rows(ledger.current(years=years), codes))
-    status = report.groupBy("ano_eje").count()
-    return status, skipped, unmatched
+    counts = {r.ano_eje: r["count"] for r in report.groupBy("ano_eje").count().collect()}
+    status = [(HISTORY_DATASET, str(y), "written", counts.get(y, 0), None) if ledger.entry(y) else
+              (HISTORY_DATASET, str(y), "failed", None, "no landed file") for y in years]
+    return spark.createDataFrame(status, STATUS_SCHEMA), unmatched_codes(watchlist_codes(tables.matriz()), report)

@@ -9,7 +9,7 @@ import datetime as dt
 
 from pyspark.sql import types as T
 
-from erario.schema import LEDGER_COLUMNS, ledger_type
+from erario.schema import LEDGER_COLUMNS, REGISTER_COLUMNS, ledger_type
 
 SCHEMA = T.StructType([T.StructField(c, ledger_type(c)) for c in LEDGER_COLUMNS]
                       + [T.StructField("file_id", T.LongType())])
@@ -49,3 +49,17 @@ def landed(spark, files: list[tuple]):
 
 
 STATE_SCHEMA = "dataset string, item string, version string, fingerprint string, n_keys int"
+
+
+def table_folder(spark, folder: str, rows: list[dict], files: list[tuple], matriz=(), inversiones=(), state=()) -> str:
+    """A table folder with the given rows; ``inversiones`` are dicts with a ``file_id``."""
+    registers = ", ".join(f"{c} string" for c in REGISTER_COLUMNS)
+    tables = {
+        "gasto": ledger(spark, rows), "landed_files": landed(spark, files),
+        "matriz": spark.createDataFrame(list(matriz), "row_no long, actividad string, proyecto double"),
+        "inversiones": spark.createDataFrame([tuple(r.get(c) for c in [*REGISTER_COLUMNS, "file_id"]) for r in inversiones],
+                                             f"{registers}, file_id long"),
+        "control_versions": spark.createDataFrame(list(state), STATE_SCHEMA)}
+    for name, table in tables.items():
+        table.write.parquet(f"{folder}/{name}.parquet")
+    return folder

@@ -1,13 +1,15 @@
 """Writing jobs: sinks, reruns, state after data, and the shape of the plans."""
 
+import datetime as dt
 import glob
 
 import pytest
 from pyspark.sql import functions as F
 
-from ledger_rows import ledger
+from ledger_rows import ledger, table_folder
 
 from erario.plans import bookkeeping, history, live, registers, summaries, transfers, watchlist
+from erario.plans.outcome import JobFailed
 from erario.plans.state import current_state
 from erario.sinks.csv import write_csv
 from erario.sinks.tables import ColumnMismatch, append_checked, read_table, replace_years, write_years
@@ -85,18 +87,31 @@ def test_archive_writes_neither_history_when_one_has_other_columns(spark, sf0001
     assert _state(spark, work_dir) == {}
 
 
-def test_regional_transfers_store_what_they_can(spark, sf0001, work_dir):
-    run = transfers.run_regional_transfers(spark, sf0001, work_dir, years=[2018, 2025, 2026])
-    status = {r.item: r for r in run.status.collect()}
+def test_regional_transfers_store_what_they_can_and_then_fail(spark, sf0001, work_dir):
+    with pytest.raises(JobFailed, match="2018: no landed file") as failed:
+        transfers.run_regional_transfers(spark, sf0001, work_dir, years=[2018, 2025, 2026])
+    status = {r.item: r for r in failed.value.status.collect()}
     assert {y: r.status for y, r in status.items()} == {"2018": "failed", "2025": "written", "2026": "written"}
-    assert status["2018"].error == "no landed file"
-    assert {r.ano_eje: r.filas for r in run.year_totals.collect()} == {
+    assert {r.ano_eje: r.filas for r in failed.value.result.year_totals.collect()} == {
         int(y): r.rows for y, r in status.items() if r.rows}
-    assert run.government_totals.count() > 0
+    assert failed.value.result.government_totals.count() > 0
     again = transfers.run_regional_transfers(spark, sf0001, work_dir, years=[2026])
     assert [r.status for r in again.status.collect()] == ["skipped"]
 
 
+def test_a_year_without_new_rows_keeps_the_old_ones_and_reports_none(spark, work_dir):
+    # Made-up rows: file 2 replaces file 1 and has no row of the purpose.
+    row = {"nivel_gobierno": "R", "monto_pim": 5.0}
+    first = [(1, "gasto", 2026, "Gasto-Diario", dt.datetime(2026, 3, 1), None)]
+    tables = table_folder(spark, f"{work_dir}/a", [row], first)
+    assert [r.rows for r in transfers.run_regional_transfers(spark, tables, work_dir).status.collect()] == [1]
+    tables = table_folder(spark, f"{work_dir}/b", [row, row | {"file_id": 2, "finalidad": "1"}],
+                           [*first, (2, "gasto", 2026, "Gasto-Diario", dt.datetime(2026, 4, 1), None)])
+    run = transfers.run_regional_transfers(spark, tables, work_dir)
+    assert [(r.status, r.rows) for r in run.status.collect()] == [("written", 0)]
+    assert [(r.filas, r.pim) for r in run.year_totals.collect()] == [(1, 5.0)]
+
+
 def test_register_extracts_are_marked_and_follow_the_files(spark, sf0001, work_dir):
     status = registers.run_register_extracts(spark, sf0001, work_dir).collect()
     assert len(status) == 7 and {r.status for r in status} == {"written"}
@@ -105,8 +120,23 @@ def test_register_extracts_are_marked_and_follow_the_files(spark, sf0001, work_d
         assert all(open(part, "rb").read(3) == b"\xef\xbb\xbf" for part in glob.glob(f"{path}/part-*.csv"))
         assert read_published(spark, path).count() == r.rows
     assert {r.status for r in registers.run_register_extracts(spark, sf0001, work_dir).collect()} == {"skipped"}
-    nobody = registers.run_register_extracts(spark, sf0001, work_dir, entities=["999"]).collect()
-    assert {(r.status, r.error) for r in nobody} == {("failed", "no active project key")}
+    with pytest.raises(JobFailed) as nobody:
+        registers.run_register_extracts(spark, sf0001, work_dir, entities=["999"])
+    assert {(r.status, r.error) for r in nobody.value.status.collect()} == {("failed", "no active project key")}
+
+
+def test_an_unreadable_register_leaves_the_others_alone(spark, sf0001, work_dir, monkeypatch):
+    read = registers.extract_rows
+
+    def broken(known, keys, names):
+        """Fails while it is read, as a damaged file does."""
+        damaged = F.when(F.col("dataset") == "brechas", F.raise_error(F.lit("damaged file"))).otherwise(F.col("codigo_unico"))
+        return read(known, keys, names).withColumn("codigo_unico", damaged)
+    monkeypatch.setattr(registers, "extract_rows", broken)
+    status = {r.item: r for r in registers.run_register_extracts(spark, sf0001, work_dir).collect()}
+    assert {name for name, r in status.items() if r.status != "written"} == {"brechas"}
+    assert "damaged file" in status["brechas"].error
+    assert read_published(spark, registers.extract_path(work_dir, "detalle")).count() == status["detalle"].rows
 
 
 def test_scheduled_runs_pass_on_what_they_stored(spark, sf0001):
@@ -144,6 +174,17 @@ def test_watchlist_reports_unmatched_codes(spark, sf0001, work_dir):
     assert glob.glob(f"{work_dir}/ejecucion_2026/part-*.csv")
 
 
+def test_watchlist_history_tells_what_became_of_each_year(spark, work_dir):
+    # Made-up rows: only 2024 has a file, and only one of the two listed projects has rows.
+    tables = table_folder(spark, f"{work_dir}/tables", [{"ano_eje": 2024, "monto_pim": 5.0}],
+                          [(1, "gasto", 2024, "Gasto", dt.datetime(2025, 3, 1), None)], matriz=[(1, "a", 2000001.0), (2, "b", 2000002.0)])
+    status, unmatched = watchlist.run_watchlist_history(spark, tables, work_dir, years=[2023, 2024])
+    assert [tuple(r) for r in status.collect()] == [
+        ("ejecucion_historica", "2023", "failed", None, "no landed file"), ("ejecucion_historica", "2024", "written", 1, None)]
+    assert [r.code for r in unmatched.collect()] == ["2000002"]
+    assert read_published(spark, f"{work_dir}/ejecucion_historica_2023_2024").count() == 1
+
+
 def test_scan_is_pruned_and_filtered(spark, sf0001):
     plan = summaries.sector_summary(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(nivel_gobierno), In(file_id" in plan

@@ -7,8 +7,6 @@ from erario.plans import dimensions, landing, refresh, registers, summaries, tra
 from erario.sources import catalog
 
 CASES = {
-    "watchlist_current": (watchlist.watchlist_current, watchlist.WATCHLIST_CURRENT_SQL),
-    "watchlist_history": (watchlist.watchlist_history, watchlist.WATCHLIST_HISTORY_SQL),
     "ledger_landing": (landing.ledger_landing, landing.LEDGER_LANDING_SQL),
     "source_catalog": (landing.source_catalog_at, catalog.SOURCE_CATALOG_REPORT_SQL),
     "scan_conformed": (landing.scan_conformed, landing.SCAN_CONFORMED_SQL),
@@ -19,8 +17,6 @@ CASES = {
     "stamp_version": (landing.stamp_version_at, landing.STAMP_VERSION_SQL),
     "semi_watchlist": (watchlist.semi_watchlist_rows, watchlist.SEMI_WATCHLIST_SQL),
     "anti_unmatched": (watchlist.anti_unmatched, watchlist.ANTI_UNMATCHED_SQL),
-    "agg_line_collapse": (watchlist.agg_line_collapse, watchlist.LINE_COLLAPSE_SQL),
-    "agg_line_rollup": (watchlist.agg_line_rollup, watchlist.LINE_ROLLUP_SQL),
     "watchlist_profile": (watchlist.watchlist_profile_at, watchlist.WATCHLIST_PROFILE_SQL),
     "label_code_name": (dimensions.label_code_name, dimensions.LABEL_CODE_NAME_SQL),
     "label_generic": (dimensions.label_generic, dimensions.LABEL_GENERIC_SQL),
