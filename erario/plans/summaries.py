@@ -46,8 +46,8 @@ def _only(condition: Column, expr: Column, name: str) -> Column:
     return F.when(condition, expr).otherwise(F.lit(None).cast(_STRING_DIMS.get(name, "string")))
 
 
-def sector_summary_rows(national: DataFrame, focus: str = FOCUS_SECTOR) -> DataFrame:
-    """The sector summary (24 columns) of national ledger rows."""
+def sector_summary_rows(national: DataFrame, focus: str = FOCUS_SECTOR, by: tuple[str, ...] = ()) -> DataFrame:
+    """The sector summary (24 columns) of national ledger rows; one for each value of the columns ``by``, which come first."""
     sector = F.col("sector_nombre")
     tier = F.when(sector == F.lit(focus), F.lit(FOCUS_DETAIL)).when(sector.isNotNull(), F.lit(RANKING))
     layout = sector_layout()
@@ -56,10 +56,10 @@ def sector_summary_rows(national: DataFrame, focus: str = FOCUS_SECTOR) -> DataF
     routed = national.select(tier.alias("nivel_detalle"), "*")
     dims = [(layout[n] if n in shared else _only(detail, layout[n], n)).alias(n) for n in SECTOR_LABELS]
     return (routed.where(F.col("nivel_detalle").isNotNull())
-            .select("nivel_detalle", *dims, *[s for _, s in SECTOR_MEASURES])
-            .groupBy("nivel_detalle", *SECTOR_LABELS)
+            .select(*by, "nivel_detalle", *dims, *[s for _, s in SECTOR_MEASURES])
+            .groupBy(*by, "nivel_detalle", *SECTOR_LABELS)
             .agg(*measure_sums(SECTOR_MEASURES))
-            .select(*SECTOR_SUMMARY_COLUMNS))
+            .select(*by, *SECTOR_SUMMARY_COLUMNS))
 
 
 def entity_summary_rows(national: DataFrame, sector_name: str = FINANCE_SECTOR,

@@ -67,6 +67,18 @@ def chosen_over_time(landed_files: DataFrame) -> DataFrame:
                          F.col("best.file_id").alias("file_id"))
 
 
+def preferred_periods(landed_files: DataFrame) -> DataFrame:
+    """Every file the catalog chose for a year at some time: ``since`` when, and ``until`` another was (NULL for the last)."""
+    order = F.struct((-_variant_rank(VARIANT_PREFERENCE)).alias("preference"), "modified_at", "file_id")
+    by_year = Window.partitionBy("ano_eje")
+    chosen = (landed_files.where((F.col("dataset") == LEDGER_DATASET) & F.col("ano_eje").isNotNull()
+                                 & F.col("variant").isin(VARIANT_PREFERENCE))
+              .select("ano_eje", "modified_at", F.max(order).over(by_year.orderBy("modified_at")).alias("best"))
+              .groupBy("ano_eje", "best").agg(F.min("modified_at").alias("since")))
+    return chosen.select("ano_eje", F.col("best.file_id").alias("file_id"), "since",
+                         F.lead("since").over(by_year.orderBy("since")).alias("until"))
+
+
 def source_catalog(landed_files: DataFrame, as_of: dt.datetime | None = None,
                    variants: list[str] | None = None) -> DataFrame:
     """The published catalog: ano_eje, file_id, variant, path, version."""

@@ -3,7 +3,7 @@
 import pytest
 from oracle import assert_same
 
-from erario.plans import dimensions, landing, refresh, registers, summaries, transfers, watchlist
+from erario.plans import dimensions, landing, outlook, refresh, revisions, watchlist
 from erario.sources import catalog
 
 CASES = {
@@ -35,6 +35,10 @@ CASES = {
     "rows_live": (refresh.rows_live_at, refresh.ROWS_LIVE_SQL),
     "rows_pending_archive": (refresh.rows_pending_archive_at, refresh.ROWS_PENDING_ARCHIVE_SQL),
     "stale_by_stamp": (refresh.stale_by_stamp_at, refresh.STALE_BY_STAMP_SQL),
+    "totals_as_reported": (revisions.totals_as_reported_at, revisions.TOTALS_AS_REPORTED_SQL),
+    "classifier_shares": (outlook.classifier_shares_at, outlook.CLASSIFIER_SHARES_SQL),
+    "year_end_projection": (outlook.year_end_projection_at, outlook.YEAR_END_PROJECTION_SQL),
+    "code_names": (outlook.code_names_at, outlook.CODE_NAMES_SQL),
     "stamp_newest_year": (refresh.stamp_newest_year_at, refresh.STAMP_NEWEST_YEAR_SQL),
 }
 
