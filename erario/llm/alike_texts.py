@@ -1,13 +1,14 @@
 """Groups alike texts by MinHash, with Spark's own expressions only.
 
-Each text keeps the least hashes of its word triples. Texts that agree on a band
+A triple's hash says which of a text's slots it falls into; each slot keeps its
+least hash. Texts that agree on a band
 of them are compared with the least text of that band on all of them, so a
 large group of copies never becomes rows for all of its pairs.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from erario.llm.components import connected_components
@@ -23,13 +24,20 @@ def alike_texts(docs: DataFrame) -> DataFrame:
 
     The id of a text is its ``xxhash64``, so equal texts have one. Null texts have none.
     """
-    words = F.split("text", r"\s+")
-    triples = F.arrays_zip(words.alias("a"), F.slice(words, 2, 2**31 - 1).alias("b"), F.slice(words, 3, 2**31 - 1).alias("c"))
-    hashes = docs.where("text is not null").select(F.xxhash64("text").alias("id"), F.explode(triples).alias("at")).select(
-        "id", F.xxhash64("at.a", "at.b", "at.c").alias("triple"))
-    least = [F.min(F.xxhash64("triple", F.lit(i))).alias(f"v{i}") for i in range(BANDS * BAND_VALUES)]
-    signed = written(hashes.groupBy("id").agg(*least).select(
-        "id", F.array(*(f"v{i}" for i in range(BANDS * BAND_VALUES))).alias("signature")), "text-signatures")
+    # Words are hashed before they are put together: exploding rows of strings takes three times as long.
+    words = docs.where("text is not null").select(
+        F.xxhash64("text").alias("id"), F.transform(F.split("text", r"\s+"), lambda word: F.xxhash64(word)).alias("words"))
+
+    def joined(before: Column, shift: int) -> Column:
+        return F.zip_with(before, F.slice("words", shift + 1, 2**30), lambda a, b: F.xxhash64(a, b))
+    hashes = words.select("id", F.explode(joined(joined(F.col("words"), 1), 2)).alias("triple"))
+    slots = BANDS * BAND_VALUES
+    least = hashes.groupBy("id", F.pmod("triple", F.lit(slots)).alias("slot")).agg(F.min("triple").alias("value"))
+    # A slot that no triple falls into takes the next slot's value, so that short texts have whole signatures.
+    filled = F.transform(F.sequence(F.lit(0), F.lit(slots - 1)), lambda slot: F.coalesce(
+        F.get(F.filter("values", lambda v: v.slot >= slot), F.lit(0)), F.get("values", F.lit(0))).value)
+    signed = written(least.groupBy("id").agg(F.array_sort(F.collect_list(F.struct("slot", "value"))).alias("values")).select(
+        "id", filled.alias("signature")), "text-signatures")
     bands = signed.select("id", F.explode(F.array(*(
         F.xxhash64(F.lit(band), F.slice("signature", band * BAND_VALUES + 1, BAND_VALUES)) for band in range(BANDS)))).alias("band"))
     firsts = bands.groupBy("band").agg(F.min("id").alias("a"), F.max("id").alias("z")).where("a < z").select("band", "a")
