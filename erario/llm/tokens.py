@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import functools
 import os
+import re
 from array import array
 
 import numpy as np
@@ -14,6 +15,8 @@ from erario.llm.words import hash_runs
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 _CACHED_PIECES = 700_000
+# White space other than a single space or line feed between words.
+_OTHER_SPACE = re.compile(r"[^\S \n]|[ \n](?=[ \n]|\Z)|\A[ \n]")
 _LETTER, _MARK = np.zeros(256, dtype=bool), np.zeros(256, dtype=bool)
 _LETTER[[*range(65, 91), *range(97, 123)]] = True
 _MARK[[ord(c) for c in ".,;:!?%&$#*-"]] = True
@@ -68,8 +71,7 @@ class TokenEncoder:
     @staticmethod
     def _is_plain(text: bytes) -> bool:
         """True if all white space is a single space or line feed between two words."""
-        words = len(text.decode().split())
-        return not text or words == text.count(b" ") + text.count(b"\n") + 1
+        return not _OTHER_SPACE.search(text.decode())
 
     def _pieces(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         data = np.frombuffer(b"".join(texts), dtype=np.uint8)
