@@ -22,7 +22,8 @@ from erario.sources.tables import Tables
 
 # Pages with a marked article that fitting uses at most.
 SAMPLE_PAGES = 2000
-_TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""")
+# A tag up to its closing bracket; the possessive repeats never go back over what they have read.
+_TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']|"[^"]*+"|'[^']*+')*+)""")
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 _NAME_PARTS = re.compile(r"[a-z]+")
 # Elements whose content is text up to the closing tag, none of it shown as part of the page.
@@ -40,7 +41,7 @@ _ASIDE_NAMES = {"ad", "ads", "advert", "adverts", "advertisement", "sponsor", "s
 # Words that such names are joined with; with any other word (has-sidebar, related-work) they tell nothing.
 _LAYOUT_NAMES = {"area", "bar", "block", "bottom", "box", "button", "buttons", "container", "content", "head", "header",
                  "inner", "item", "items", "left", "links", "list", "main", "outer", "page", "panel", "post", "posts",
-                 "right", "section", "site", "slot", "thread", "top", "widget", "wrap", "wrapper"}
+                 "reader", "readers", "right", "section", "site", "slot", "thread", "top", "user", "users", "widget", "wrap", "wrapper"}
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 # Words in elements named so score this much of what others do.
 _ASIDE_SCORE = 0.1
@@ -50,7 +51,7 @@ _DEFAULTS = {"word": 1.0, "link word": 0.2, "": -0.5}
 
 def _pieces(page: str) -> Iterator[tuple[str, str, str]]:
     """The page's texts and tags: (kind, name or text, attributes), kind being text, open or close."""
-    at = 0
+    at, last = 0, page.rfind(">")
     while at < len(page):
         start = page.find("<", at)
         if start < 0:
@@ -60,17 +61,22 @@ def _pieces(page: str) -> Iterator[tuple[str, str, str]]:
         if start == len(page):
             return
         if page.startswith(("<!", "<?"), start):
-            end = page.find("-->", start + 4) + 2 if page.startswith("<!--", start) else page.find(">", start)
-            at = end + 1 if end > start else len(page)
+            closing = "-->" if page.startswith("<!--", start) else ">"
+            end = page.find(closing, start + 2)
+            at = end + len(closing) if end >= 0 else len(page)
             continue
-        tag = _TAG.match(page, start)
+        tag = _TAG.match(page, start) if start < last else None
         if not tag:
             yield "text", "<", ""
             at = start + 1
             continue
         closing, name, attributes = tag[1], tag[2].lower(), tag[3]
-        yield ("close" if closing else "open"), name, attributes
         at = tag.end()
+        if not page.startswith(">", at):  # a quote is left open: the tag ends at the next bracket
+            at = page.find(">", tag.start(3))
+            attributes = page[tag.start(3):at]
+        at += 1
+        yield ("close" if closing else "open"), name, attributes
         if name in _RAW and not closing and not attributes.endswith("/"):
             end = re.compile(f"</{re.escape(name)}", re.IGNORECASE).search(page, at)
             at = end.start() if end else len(page)
@@ -108,6 +114,10 @@ def read_page(page: str) -> list[tuple[str, int, int, str, bool]]:
             tagged[0] = named[0] = ""
         for around, starts in ((tagged, lambda: name in _ASIDE_TAGS or name == "header" and not article),
                                (named, lambda: _is_named_aside(name, attributes))):
+            if around[0] == "p" and name not in _INLINE | _EMPTY:  # the next block ends a paragraph, closed or not
+                around[0] = ""
+                if kind == "close":
+                    continue
             if around[0]:
                 if name == around[0]:
                     around[1] += 1 if opens else -1 if kind == "close" else 0
@@ -185,7 +195,9 @@ def fit_weights(pages: DataFrame, sample: int = SAMPLE_PAGES) -> dict[str, float
     Words never weigh less than a little above zero, and tags never more than a
     little below.
     """
-    marked = pages.where(F.lower("html").contains("<article")).orderBy(F.xxhash64("html")).limit(sample)
+    marked = pages.where(F.lower("html").contains("<article")).select("html", F.xxhash64("html").alias("pick"))
+    last = marked.select("pick").distinct().orderBy("pick").limit(sample).agg(F.max("pick")).first()[0]
+    marked = marked.where(F.col("pick") <= F.lit(last))  # read where they lie; no page is moved
     counts = marked.select("html").mapInArrow(_feature_counts, "feature string, inside bigint, outside bigint").groupBy(
         "feature").agg(F.sum("inside").alias("inside"), F.sum("outside").alias("outside")).collect()
     if not counts:
