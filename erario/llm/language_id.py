@@ -6,7 +6,6 @@ whose dictionary saves most is the text's own. Narrow margins are rejected.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -17,8 +16,8 @@ from pyspark.sql import functions as F
 from erario.llm.tables import text_slices
 from erario.sources.tables import Tables
 
-# Fitting reads at most this many documents per language, and so many characters of each.
-SAMPLE_DOCUMENTS, SAMPLE_CHARS = 96, 1500
+# Fitting reads at most this many documents per language, each of them whole.
+SAMPLE_DOCUMENTS = 48
 # A text is judged in pieces, so that the dictionary matters as much at its end as at its start.
 _PIECE = 4096
 _LEVEL = 6
@@ -27,7 +26,6 @@ _TAIL = bytes(512)
 # Least share of the compressed size by which the best language must lead.
 LEAST_MARGIN = 0.002
 _UNKNOWN = "und"
-_LETTERS = re.compile(r"[^\W\d_]")
 _NOT_LETTERS = bytes(32 if c < 128 and not chr(c).isalpha() else c for c in range(256))
 
 
@@ -40,10 +38,9 @@ def fit_dictionaries(docs: DataFrame) -> dict[str, bytes]:
     """One dictionary per language, from ``text`` and the non-null ``lang`` of ``docs``.
 
     Each language gives ``SAMPLE_DOCUMENTS`` documents at most, picked by a hash
-    of their text's beginning; two passes keep all other texts on the executors.
+    of their text; two passes keep all other texts on the executors.
     """
-    labelled = docs.where("lang is not null and text is not null and length(text) > 20").select(
-        "lang", F.substring("text", 1, SAMPLE_CHARS).alias("text")).withColumn("pick", F.xxhash64("text"))
+    labelled = docs.where("lang is not null and text is not null").select("lang", "text", F.xxhash64("text").alias("pick"))
     picks = labelled.groupBy("lang", F.pmod("pick", F.lit(SAMPLE_DOCUMENTS)).alias("bin")).agg(
         F.min("pick").alias("pick")).select("lang", "pick")
     rows = labelled.join(F.broadcast(picks), ["lang", "pick"]).select("lang", "text").distinct().collect()
@@ -65,7 +62,7 @@ def _coders(dictionaries: dict[str, bytes]) -> dict[str, zstandard.ZstdCompresso
 
 def _best(text: str | None, coders: dict) -> tuple[str, float, float]:
     """The best language, the share by which it leads, and a score."""
-    if not text or not coders or not _LETTERS.search(text):
+    if not text or not coders or not any(map(str.isalpha, text)):
         return _UNKNOWN, 0.0, 0.0
     letters = _letters(text)
     pieces = [letters[i:i + _PIECE] + _TAIL for i in range(0, len(letters), _PIECE)]
@@ -114,6 +111,12 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def with_known_language(docs: DataFrame, least_margin: float = LEAST_MARGIN) -> DataFrame:
-    """The documents whose language is told by at least ``least_margin``, with all their columns."""
-    found = identify_languages(docs, fit_dictionaries(docs), docs.columns)
+    """The documents whose language is told by at least ``least_margin``, with all their columns.
+
+    Without any labelled text there is nothing to judge by, and all documents stay.
+    """
+    dictionaries = fit_dictionaries(docs)
+    if not dictionaries:
+        return docs
+    found = identify_languages(docs, dictionaries, docs.columns)
     return found.where((F.col("lang_pred") != _UNKNOWN) & (F.col("margin") >= least_margin)).select("kept.*")
