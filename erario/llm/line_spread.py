@@ -81,7 +81,9 @@ def remove_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
     of nothing else becomes empty. Equal texts are changed alike.
     """
     key = F.struct(F.xxhash64("text"), F.hash("text"), F.length("text"))
-    found = docs.where("text is not null").select(key.alias("key"), F.posexplode(_line_hashes()).alias("at", "line")).join(
+    # Keys are made before the lines become rows, once per text.
+    keyed = docs.where("text is not null").select(key.alias("key"), _line_hashes().alias("lines"))
+    found = keyed.select("key", F.posexplode("lines").alias("at", "line")).join(
         lines.distinct(), "line").groupBy("key").agg(F.collect_set("at").alias("gone"))
     rest = _bound(F.split("row.text", "\n"), lambda lines: F.array_join(F.transform(
         F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("gone")), lambda i: F.get(lines, i)), "\n"))
