@@ -18,6 +18,7 @@ BLOCK_IDS = 1024
 _ONE = 1 << 16  # sum of the weights, and of the order-0 frequencies
 _SLOTS_1, _SLOTS_2 = 1 << 9, 1 << 10
 _TOP, _BOTTOM = np.uint64(1 << 48), np.uint64(1 << 32)
+_LAST = np.uint64(_ONE - 1)
 _16, _32, _48 = np.uint64(16), np.uint64(32), np.uint64(48)
 
 
@@ -56,7 +57,7 @@ class _Order:
         """Take in the ids that did follow."""
         right = self._guess == ids
         self._trust[self._kind] = self._share + ((right * (_ONE - 512) + 256 - self._share) >> 4)
-        self._seen[self._at] = ids + (right * np.minimum(self._streak + 1, 3) << 16)
+        self._seen[self._at] = (ids + (right * np.minimum(self._streak + 1, 3) << 16)).astype(np.uint32)
 
 
 class _Mixer:
@@ -65,7 +66,7 @@ class _Mixer:
     def __init__(self, lanes: int, table: np.ndarray):
         self._first, self._second = _Order(lanes, _SLOTS_1), _Order(lanes, _SLOTS_2)
         self._before = np.zeros((2, lanes), np.int64)
-        self.below = np.concatenate([[0], np.cumsum(table)]).astype(np.uint64)
+        self.table, self.below = table, (np.cumsum(table) - table).astype(np.uint64)
         self._by_share = np.repeat(np.arange(_ONE), table.astype(np.int64))
 
     def predict(self, lanes: int) -> None:
@@ -81,24 +82,26 @@ class _Mixer:
     def span(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where the ids' shares start within 2**32, and how large they are."""
         start = self.rest * self.below[ids] + self.mass_1 * (self.guess_1 < ids) + self.mass_2 * (self.guess_2 < ids)
-        size = (self.rest * (self.below[ids + 1] - self.below[ids])
+        size = (self.rest * self.table[ids]
                 + self.mass_1 * (self.guess_1 == ids) + self.mass_2 * (self.guess_2 == ids))
         return start, size
 
-    def find(self, value: np.ndarray) -> np.ndarray:
-        """The ids whose shares hold the values."""
-        swap = self.guess_2 < self.guess_1
-        low, high = np.where(swap, self.guess_2, self.guess_1), np.where(swap, self.guess_1, self.guess_2)
-        mass_low, mass_high = np.where(swap, self.mass_2, self.mass_1), np.where(swap, self.mass_1, self.mass_2)
-        low, high = low.astype(np.int64), high.astype(np.int64)
-        past_low = value >= self.rest * self.below[low + 1] + mass_low + mass_high * (low == high)
-        is_low = ~past_low & (value >= self.rest * self.below[low])
-        value = value - mass_low * past_low
-        past_high = past_low & (value >= self.rest * self.below[high + 1] + mass_high)
-        is_high = past_low & ~past_high & (value >= self.rest * self.below[high]) & (low != high)
-        value = value - mass_high * past_high
-        ids = self._by_share[np.minimum(value // self.rest, np.uint64(_ONE - 1)).astype(np.int64)]
-        return np.where(is_low, low, np.where(is_high, high, ids))
+    def find(self, value: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids whose shares hold the values, where those shares start, and how large they are."""
+        start_1, size_1 = self.span(self.guess_1)
+        start_2, size_2 = self.span(self.guess_2)
+        # Both guesses' extra shares lie between those of other ids; without them only frequencies are left.
+        extra = self.mass_1 * (value >= start_1) + self.mass_2 * (value >= start_2)
+        is_1, is_2 = value - start_1 < size_1, value - start_2 < size_2  # unsigned: a value before the start is large
+        guessed = is_1 | is_2
+        extra[guessed] = 0
+        ids = self._by_share[np.minimum((value - extra) // self.rest, _LAST).astype(np.int64)]
+        start, size = self.rest * self.below[ids] + extra, self.rest * self.table[ids]
+        for here, guess, first, width in ((is_1, self.guess_1, start_1, size_1), (is_2, self.guess_2, start_2, size_2)):
+            np.copyto(ids, guess, where=here, casting="unsafe")
+            np.copyto(start, first, where=here)
+            np.copyto(size, width, where=here)
+        return ids, start, size
 
     def learn(self, ids: np.ndarray) -> None:
         """Take in the next ids."""
@@ -174,8 +177,7 @@ def decode_blocks(blocks: list[bytes], count: int, table: np.ndarray) -> np.ndar
         n = lanes if step < tail else lanes - 1
         mixer.predict(n)
         unit = width[:n] >> _32
-        ids = mixer.find(np.minimum((code[:n] - low[:n]) // unit, _BOTTOM - np.uint64(1)))
-        start, size = mixer.span(ids)
+        ids, start, size = mixer.find(np.minimum((code[:n] - low[:n]) // unit, _BOTTOM - np.uint64(1)))
         low[:n] += unit * start
         width[:n] = unit * size
         _settle(low[:n], width[:n], shift)

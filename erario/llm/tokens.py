@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import functools
 import os
-import re
-from array import array
 
 import numpy as np
 import pandas as pd
@@ -15,8 +13,8 @@ from erario.llm.words import hash_runs
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 _CACHED_PIECES = 700_000
-# White space other than a single space or line feed between words.
-_OTHER_SPACE = re.compile(r"[^\S \n]|[ \n](?=[ \n]|\Z)|\A[ \n]")
+_WORDS_AT_ONCE = 10_000
+_SPACE = "\u0120"  # how byte-level vocabularies write a space
 _LETTER, _MARK = np.zeros(256, dtype=bool), np.zeros(256, dtype=bool)
 _LETTER[[*range(65, 91), *range(97, 123)]] = True
 _MARK[[ord(c) for c in ".,;:!?%&$#*-"]] = True
@@ -31,13 +29,6 @@ def tokenizer_json(folder: str | None = None, name: str = TOKENIZER_FILE) -> str
         return source.read()
 
 
-def _byte_letters() -> dict[int, str]:
-    """The letter by which byte-level vocabularies write each byte."""
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [b for b in range(256) if b not in set(plain)]
-    return {b: chr(b) for b in plain} | {b: chr(256 + i) for i, b in enumerate(others)}
-
-
 class TokenEncoder:
     """Encodes texts to ids.
 
@@ -50,7 +41,9 @@ class TokenEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
-        self._model, self._letters = self._tokenizer.model, _byte_letters()
+        vocabulary = self._tokenizer.get_vocab()
+        self._opens_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self._opens_word[[i for token, i in vocabulary.items() if token[0] == _SPACE]] = True
         self._known: dict[int, bytes] = {}
 
     def encode(self, texts: list[bytes], end: int) -> tuple[np.ndarray, np.ndarray]:
@@ -71,7 +64,8 @@ class TokenEncoder:
     @staticmethod
     def _is_plain(text: bytes) -> bool:
         """True if all white space is a single space or line feed between two words."""
-        return not _OTHER_SPACE.search(text.decode())
+        words = text.decode()
+        return " ".join(words.split()) == words.replace("\n", " ")
 
     def _pieces(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         data = np.frombuffer(b"".join(texts), dtype=np.uint8)
@@ -86,10 +80,10 @@ class TokenEncoder:
         found = [self._known.get(h) for h in hashes.tolist()]
         if len(self._known) > _CACHED_PIECES:
             self._known.clear()
-        for i, known in enumerate(found):
-            if known is None:
-                at = starts[place[i]]
-                found[i] = self._known[int(hashes[i])] = self._encode(data[at:at + sizes[place[i]]].tobytes())
+        new = [i for i, known in enumerate(found) if known is None]
+        spans = [(starts[at], starts[at] + sizes[at]) for at in place[new]]
+        for i, ids in zip(new, self._encode([data[a:b].tobytes() for a, b in spans])):
+            found[i] = self._known[int(hashes[i])] = ids
         lengths = np.array([len(one) for one in found]) // 4
         offsets = (np.cumsum(lengths) - lengths)[which]
         lengths = lengths[which]
@@ -99,13 +93,22 @@ class TokenEncoder:
         last = np.searchsorted(starts, np.cumsum([len(text) for text in texts])) - 1
         return ids, np.diff(ends[last], prepend=0)
 
-    def _encode(self, piece: bytes) -> bytes:
-        text = piece.decode()
-        if text.lstrip(" ").isalpha():
-            ids = [token.id for token in self._model.tokenize("".join(map(self._letters.__getitem__, piece)))]
-        else:
-            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
-        return array("I", ids).tobytes()
+    def _encode(self, pieces: list[bytes]) -> list[bytes]:
+        """The ids of each piece. Plain words go to the tokenizer together, since their first ids tell them apart."""
+        texts = [piece.decode() for piece in pieces]
+        found = [b"" if text[0] == " " and text[1:].isalpha() else self._ids(text).tobytes() for text in texts]
+        words = [i for i, ids in enumerate(found) if not ids]
+        for start in range(0, len(words), _WORDS_AT_ONCE):
+            some = words[start:start + _WORDS_AT_ONCE]
+            ids = self._ids("".join(texts[i] for i in some))
+            firsts = np.flatnonzero(self._opens_word[ids])
+            packed, edges = ids.tobytes(), [*(4 * firsts).tolist(), 4 * len(ids)]
+            for i, a, b in zip(some, edges[:-1], edges[1:], strict=True):
+                found[i] = packed[a:b]
+        return found
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
 
 
 @functools.lru_cache(maxsize=1)

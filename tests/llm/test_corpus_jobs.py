@@ -112,6 +112,8 @@ def test_cached_encoder_equals_the_tokenizer():
     plain = Tokenizer.from_str(definition)
     plain.encode_special_tokens = True
     texts = ["", " ", "a  b", "x \n y", "don't. stop!!", "é. “q”.", "\tq", "a\n\n\nb", "<|endoftext|>", "世界 ok", words(3, 50)]
+    rng, letters = random.Random(3), [*"aBé世'.!19", *" " * 4, "\n", "\u00a0", "\t", "\u0301", "\u0120", " the", " ü"]
+    texts += ["".join(rng.choices(letters[:14 if i % 2 else None], k=rng.randrange(30))) for i in range(3000)]
     ids, counts = tokens.TokenEncoder(definition).encode([t.encode() for t in texts], 2)
     for text, part in zip(texts, np.split(ids, np.cumsum(counts)[:-1])):
         assert part.tolist() == plain.encode(text, add_special_tokens=False).ids + [2]
