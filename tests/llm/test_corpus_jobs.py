@@ -58,9 +58,10 @@ def jobs(spark, docs):
 def test_odd_rows_each_get_their_result(spark, odd):
     found = {name: df.collect() for name, df in jobs(spark, odd).items()}
     count = odd.count()
-    for name in ("lines", "quality", "near", "passages", "languages"):
+    for name in ("prints", "lines", "quality", "near", "passages", "languages"):
         assert len(found[name]) == count, name
     assert sum(r.length for r in found["packing"] if r.doc_id == 0) == 1  # null text: only the closing id
+    assert {r.near_documents for r in found["prints"] if r.doc_id == 0} == {4}  # the other texts without words
     near = {r.doc_id: r for r in found["near"]}
     assert near[7].component_id == 6 and near[1].n_shingles == 0 and near[8].n_shingles == 1
     assert {r.kept.doc_id: r.lang_pred for r in found["languages"]}[3] == "und"
@@ -159,7 +160,7 @@ def test_hilbert_neighbours_touch():
     assert (np.abs(np.diff(path, axis=0)).sum(axis=1) == 1).all()
 
 
-def test_near_fingerprints_equal_brute_force(spark):
+def test_near_fingerprints_equal_brute_force(spark, monkeypatch):
     rng = random.Random(8)
     prints = [rng.getrandbits(64) - (1 << 63) for _ in range(60)]
     prints += [p ^ (1 << rng.randrange(63)) ^ (1 << rng.randrange(63)) ^ (1 << rng.randrange(63)) for p in prints]
@@ -167,6 +168,17 @@ def test_near_fingerprints_equal_brute_force(spark):
     found = {(r.query, r.fingerprint) for r in fingerprints.near_fingerprints(df, df).collect()}
     apart = lambda a, b: ((a ^ b) & (1 << 64) - 1).bit_count()
     assert found == {(a, b) for a in prints for b in prints if apart(a, b) <= 3}
+    copies = df.unionByName(df.limit(7)).withColumn("copies", F.lit(2))
+    rows = [r.fingerprint for r in copies.collect()]
+    for packed in (1024, 1):  # whole keys, and keys spread over several arrays
+        monkeypatch.setattr(fingerprints, "_PACKED", packed)
+        counts = {r.query: r.near for r in fingerprints.count_near(df, copies).collect()}
+        assert counts == {a: sum(2 for b in rows if apart(a, b) <= 3) for a in prints}
+
+
+def test_bands_miss_no_more_pairs_at_lower_similarity():
+    for similarity in (0.8, 0.85, 0.9):
+        assert (1 - similarity**5) ** near_duplicates.band_count(similarity) <= 1e-5
 
 
 def test_boilerplate_goes_and_copied_documents_stay(spark):
