@@ -30,7 +30,9 @@ from erario.operators.joins import semi_join
 from erario.sources.tables import Tables
 
 SHINGLE_WORDS = 5
-BANDS, BAND_VALUES = 20, 5
+BAND_VALUES = 5
+# Chance that no band proposes a pair that is just similar enough; the number of bands follows from it.
+UNSEEN_PROBABILITY = 1e-5
 # Chance that the comparison of signatures drops a pair that is similar enough.
 MISS_PROBABILITY = 1e-6
 _BATCH = 20  # signature values compared at a time
@@ -38,29 +40,37 @@ _BATCH = 20  # signature values compared at a time
 _BLOCK_MEMBERS, _BLOCK_SHINGLES = 1024, 2 << 20
 
 
-def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The size, key and MinHash signature of each text's shingle set."""
+def band_count(similarity: float) -> int:
+    """How many bands find pairs of this similarity but for ``UNSEEN_PROBABILITY``."""
+    return math.ceil(math.log(UNSEEN_PROBABILITY) / math.log(1 - similarity**BAND_VALUES))
+
+
+def _signatures(bands: int):
+    """A task that gives the size, key and MinHash signature of each text's shingle set."""
     rng = np.random.default_rng(20)
-    factors = rng.integers(0, 2**31, BANDS * BAND_VALUES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
-    masks = rng.integers(0, 2**32, BANDS * BAND_VALUES, dtype=np.uint32)
-    for batch in batches:
-        for rows in text_slices(batch, "text"):
-            sets = shingle_sets(text_bytes(rows, "text"), SHINGLE_WORDS)
-            sizes = np.array([len(one) for one in sets], dtype=np.int64)
-            full = sizes > 0
-            values, keys = np.zeros((len(sets), len(factors)), np.uint32), np.zeros((len(sets), 2), np.uint64)
-            if full.any():
-                shingles = np.concatenate(sets)
-                starts = (np.cumsum(sizes) - sizes)[full]
-                keys[full, 0] = np.add.reduceat(mix(shingles), starts)
-                keys[full, 1] = np.add.reduceat(mix(shingles ^ np.uint64(0x5DEECE66D)), starts)
-                short = (shingles >> np.uint64(32)).astype(np.uint32)
-                for i, (factor, mask) in enumerate(zip(factors, masks)):
-                    values[full, i] = np.minimum.reduceat((short ^ mask) * factor, starts)
-            yield pa.RecordBatch.from_arrays(
-                [rows.column("doc_id"), pa.array(sizes), pa.array([k.tobytes() for k in keys], pa.binary()),
-                 pa.array([v.tobytes() for v in values], pa.binary())],
-                ["doc_id", "n_shingles", "set_key", "signature"])
+    factors = rng.integers(0, 2**31, bands * BAND_VALUES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+    masks = rng.integers(0, 2**32, bands * BAND_VALUES, dtype=np.uint32)
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in text_slices(batch, "text"):
+                sets = shingle_sets(text_bytes(rows, "text"), SHINGLE_WORDS)
+                sizes = np.array([len(one) for one in sets], dtype=np.int64)
+                full = sizes > 0
+                values, keys = np.zeros((len(sets), len(factors)), np.uint32), np.zeros((len(sets), 2), np.uint64)
+                if full.any():
+                    shingles = np.concatenate(sets)
+                    starts = (np.cumsum(sizes) - sizes)[full]
+                    keys[full, 0] = np.add.reduceat(mix(shingles), starts)
+                    keys[full, 1] = np.add.reduceat(mix(shingles ^ np.uint64(0x5DEECE66D)), starts)
+                    short = (shingles >> np.uint64(32)).astype(np.uint32)
+                    for i, (factor, mask) in enumerate(zip(factors, masks)):
+                        values[full, i] = np.minimum.reduceat((short ^ mask) * factor, starts)
+                yield pa.RecordBatch.from_arrays(
+                    [rows.column("doc_id"), pa.array(sizes), pa.array([k.tobytes() for k in keys], pa.binary()),
+                     pa.array([v.tobytes() for v in values], pa.binary())],
+                    ["doc_id", "n_shingles", "set_key", "signature"])
+    return sign
 
 
 def least_matches(similarity: float, miss: float) -> dict[int, int]:
@@ -72,7 +82,7 @@ def least_matches(similarity: float, miss: float) -> dict[int, int]:
     def tail(n: int, m: int) -> float:
         return sum(math.comb(n + 1, i) * similarity**i * (1 - similarity)**(n + 1 - i) for i in range(m + 1))
     return {n: next(m for m in range(n + 1) if tail(n, m) >= miss)
-            for n in range(_BATCH, BANDS * BAND_VALUES + 1, _BATCH)}
+            for n in range(_BATCH, band_count(similarity) * BAND_VALUES + 1, _BATCH)}
 
 
 def _likely(similarity: float, miss: float):
@@ -138,7 +148,7 @@ def _joining(percent: int, miss: float):
         alive = np.triu(component[:, None] != component, 1)
         if len(np.unique(block)) > 1:  # pairs within a block are compared in a task of their own
             alive &= block[:, None] != block
-        matches = np.zeros(alive.shape, np.uint8)
+        matches = np.zeros(alive.shape, np.uint16)
         for n, wanted in least.items():
             for one in values[:, n - _BATCH:n].T:
                 matches += one[:, None] == one
@@ -197,15 +207,16 @@ def near_duplicate_components(docs: DataFrame, percent: int = 85,
     without doc_id gets the component of the texts equal to its own, or null.
     doc_id is expected to name one text.
     """
+    bands = band_count(percent / 100)
     signed = written(docs.select("doc_id", "text").mapInArrow(
-        _signatures, "doc_id bigint, n_shingles bigint, set_key binary, signature binary"), "signatures")
+        _signatures(bands), "doc_id bigint, n_shingles bigint, set_key binary, signature binary"), "signatures")
     classes = written(signed.where("n_shingles > 0 and doc_id is not null").groupBy("set_key").agg(
         F.min("doc_id").alias("class"), F.first("n_shingles").alias("n_shingles"),
         F.first("signature").alias("signature")), "classes")
     width = 4 * BAND_VALUES
     buckets = written(
         classes.select("class", F.posexplode(F.array(*(
-            F.expr(f"substring(signature, {i * width + 1}, {width})") for i in range(BANDS)))).alias("band", "values"))
+            F.expr(f"substring(signature, {i * width + 1}, {width})") for i in range(bands)))).alias("band", "values"))
         .select("class", F.xxhash64("band", "values").alias("bucket")), "buckets")
     shared = buckets.groupBy("bucket").agg(F.min("class").alias("a"), F.max("class").alias("z")).where("a < z")
     first = buckets.join(shared, "bucket").where("class > a").select("a", F.col("class").alias("b")).distinct()
