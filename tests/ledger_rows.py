@@ -6,7 +6,10 @@ Every value below is made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import pathlib
+import time
 
+import pyarrow as pa
 from pyspark.sql import types as T
 
 from erario.schema import LEDGER_COLUMNS, REGISTER_COLUMNS, ledger_type
@@ -32,6 +35,18 @@ def ledger(spark, rows: list[dict], file_id: int = 1):
     return spark.createDataFrame(data, SCHEMA)
 
 
+def rows_and_a_late_one(spark, folder: str):
+    """One task's rows; the ``meta`` of the last tells whether files stood in ``folder`` before it came."""
+    def rows(batches):
+        for _ in batches:
+            yield pa.RecordBatch.from_pydict({"ano_eje": [2024, 2025] * 500, "file_id": [1, 2] * 500, "meta": ["x" * 1000] * 1000})
+            until = time.monotonic() + 10
+            while not (begun := any(pathlib.Path(folder).rglob("*.parquet"))) and time.monotonic() < until:
+                time.sleep(0.1)
+            yield pa.RecordBatch.from_pydict({"ano_eje": [2024], "file_id": [1], "meta": [str(begun)]})
+    return spark.range(0, 1, 1, 1).mapInArrow(rows, "ano_eje bigint, file_id bigint, meta string")
+
+
 LANDED_SCHEMA = T.StructType([
     T.StructField("file_id", T.LongType()), T.StructField("dataset", T.StringType()),
     T.StructField("ano_eje", T.IntegerType()), T.StructField("variant", T.StringType()),
