@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from erario.functions.codes import amount_lenient
 from erario.schema import DECLARED_LEDGER_COLUMNS, INT_COLUMNS, LEDGER_COLUMNS, STAMP_COLUMN, ledger_type
 from erario.session import scratch_path
+from erario.sinks.tables import side_by_side
 from erario.sources.catalog import CatalogEntry, collect_entries, ledger_catalog
 from erario.sources.ledger import REQUIRED_LEDGER_COLUMN
 from erario.sources.registers import CORRUPT, TextFormat, csv_reader, text_format
@@ -117,6 +118,7 @@ def run_csv_landing(spark: SparkSession, landed_files: DataFrame, out_path: str,
     The table is partitioned by the file's year: a record with another year, or none, stays with its file.
     """
     landing = land_csv_files(spark, landed_files, as_of)
-    (landing.rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("file_year").parquet(out_path))
+    with side_by_side(spark):
+        (landing.rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("file_year").parquet(out_path))
     return landing.report

@@ -18,6 +18,7 @@ from erario.functions.calendar import version_text
 from erario.operators.filters import filter_scope
 from erario.operators.joins import checked_broadcast
 from erario.schema import CONFORMED_COLUMNS, DECLARED_LEDGER_COLUMNS, LEDGER_COLUMNS, STAMP_COLUMN
+from erario.sinks.tables import side_by_side
 from erario.sources.catalog import LEDGER_DATASET, source_catalog
 from erario.sources.ledger import (
     CONFORMED_COLUMNS_SQL, CURRENT_ROWS_CTE, LEDGER_COLUMNS_SQL, REQUIRED_LEDGER_COLUMN, Ledger,
@@ -78,8 +79,9 @@ def version_text_rows(landed_files: DataFrame) -> DataFrame:
 
 def write_landed(rows: DataFrame, path: str) -> None:
     """Write landed rows partitioned by year, replacing only the years present."""
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("ano_eje").parquet(path))
+    with side_by_side(rows.sparkSession):
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("ano_eje").parquet(path))
 
 
 def read_landed(spark: SparkSession, path: str) -> DataFrame:

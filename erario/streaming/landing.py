@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from erario.schema import LEDGER_COLUMNS, STAMP_COLUMN
+from erario.sinks.tables import side_by_side
 from erario.sources.ledger import REQUIRED_LEDGER_COLUMN, Ledger
 
 # Files of every version count: the newest preferred file seen wins.
@@ -28,8 +29,9 @@ NO_CUTOFF = dt.datetime(9999, 12, 31, tzinfo=dt.timezone.utc)
 
 def _land_batch(out_path: str):
     def land(batch: DataFrame, batch_id: int) -> None:
-        (batch.write.mode("overwrite").option("partitionOverwriteMode", "static")
-         .partitionBy("ano_eje", "file_id").parquet(f"{out_path}/rows/batch={batch_id}"))
+        with side_by_side(batch.sparkSession):
+            (batch.write.mode("overwrite").option("partitionOverwriteMode", "static")
+             .partitionBy("ano_eje", "file_id").parquet(f"{out_path}/rows/batch={batch_id}"))
         (batch.select(F.col("file_id").cast("bigint")).distinct().write.mode("overwrite")
          .parquet(f"{out_path}/files/batch={batch_id}"))
 

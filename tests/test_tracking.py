@@ -2,10 +2,10 @@
 
 import datetime as dt
 
-from ledger_rows import landed, ledger
+from ledger_rows import landed, ledger, rows_and_a_late_one
 
 from erario.plans import tracking, watchlist
-from erario.streaming.landing import read_landed, start_landing
+from erario.streaming.landing import _land_batch, read_landed, start_landing
 
 
 def test_spending_pace_next_to_the_year_before(spark):
@@ -51,6 +51,12 @@ def test_stream_landing_resumes_and_follows_the_preferred_file(spark, work_dir):
     assert [land(2), land(1), land(4)] == [["2", "2"], ["2", "2"], ["4"]]
 
 
+def test_stream_landing_writes_rows_while_others_still_come(spark, work_dir):
+    """Sorting a task's rows before the first is written would hold them all in memory."""
+    _land_batch(work_dir)(rows_and_a_late_one(spark, work_dir), 0)
+    assert [r.meta for r in spark.read.parquet(f"{work_dir}/rows").where("length(meta) < 1000").collect()] == ["True"]
+
+
 def test_every_active_project_is_tracked_once(spark, sf0001):
     from erario.plans.registers import agg_active_keys
     keys = sorted(r.cui for r in agg_active_keys(spark, sf0001).collect())
