@@ -2,9 +2,9 @@
 
 Texts are cut into overlapping chunks where their content says so, whatever
 stands before, so that copied passages give equal chunks. Each distinct chunk
-is searched once and counts as often as it occurs. A first count, by hash, finds
-which words and pairs can be frequent; only phrases made of those are counted
-by their words.
+is searched once and counts as often as it occurs. A first count, by short hash,
+finds which words and pairs can be frequent, a second one which longer phrases
+made of those can; only these are counted by their words.
 """
 
 from __future__ import annotations
@@ -33,8 +33,9 @@ _OVERLAP = LONGEST - 1
 # Of the runs of words that can end a chunk, one in so many does.
 _CHUNK_WORDS = 16
 _SLICE = 4 << 20
-# Bits of the filter of frequent words and pairs. A fuller filter lets more phrases through to the exact count.
-_FILTER_BITS = 26
+# Bits of a hash that is counted, and those that choose its place in a filter of frequent phrases. Phrases
+# that share a hash or a place only let more through to the exact count.
+_HASH_BITS, _FILTER_BITS = 32, 26
 _GAP, _BREAK = 1, 2
 _KINDS = np.zeros(256, dtype=np.uint8)
 _KINDS[[ord(c) for c in " \t"]] = _GAP
@@ -121,24 +122,37 @@ def _sums(keys: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return order[starts], np.add.reduceat(weights[order], starts)
 
 
-def _count_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often the hash of each word and each pair occurs."""
-    for rows, words, last, languages in _dictionary(batches):
-        weights = rows.column("times").to_numpy()[words.texts]
-        for size in (1, 2):
-            at = _phrases(words, last, size)
-            if len(at):
-                keys = _keys(words, languages, size)[at]
-                firsts, sums = _sums(keys, weights[at])
-                yield pa.RecordBatch.from_arrays([pa.array(keys[firsts].view(np.int64)), pa.array(sums)], ["key", "times"])
+def _passes(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Whether a filter of frequent phrases holds the keys."""
+    place = keys >> np.uint64(64 - _FILTER_BITS)
+    return bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1 > 0
 
 
-def _count_phrases(frequent: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """A task that counts the phrases whose words and pairs may all be frequent."""
-    def passes(keys: np.ndarray) -> np.ndarray:
-        place = keys >> np.uint64(64 - _FILTER_BITS)
-        return frequent.value[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1 > 0
+def _of_pairs(words: _Words, last: np.ndarray, size: int, pairs: np.ndarray) -> np.ndarray:
+    """Where phrases of ``size`` words start whose ``pairs`` may all be frequent."""
+    at = _phrases(words, last, size)
+    for i in range(size - 1):
+        at = at[pairs[at + i]]
+    return at
 
+
+def _count_hashes(sizes: tuple[int, ...], frequent: Broadcast | None = None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A task that counts the short hashes of phrases; given a filter of pairs, only of phrases made of those."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, words, last, languages in _dictionary(batches):
+            weights = rows.column("times").to_numpy()[words.texts]
+            pairs = _passes(frequent.value, _keys(words, languages, 2)) if frequent else None
+            for size in sizes:
+                at = _phrases(words, last, size) if pairs is None else _of_pairs(words, last, size, pairs)
+                if len(at):
+                    keys = (_keys(words, languages, size)[at] >> np.uint64(64 - _HASH_BITS)).astype(np.uint32)
+                    firsts, sums = _sums(keys, weights[at])
+                    yield pa.RecordBatch.from_arrays([pa.array(keys[firsts].view(np.int32)), pa.array(sums)], ["key", "times"])
+    return count
+
+
+def _count_phrases(short: Broadcast, long: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A task that counts the phrases that may be frequent: ``short`` filters words and pairs, ``long`` all others."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, words, last, languages in _dictionary(batches):
             if not len(words):
@@ -146,16 +160,14 @@ def _count_phrases(frequent: Broadcast) -> Callable[[Iterator[pa.RecordBatch]],
             weights = rows.column("times").to_numpy()[words.texts]
             texts = pa.LargeStringArray.from_buffers(len(words), pa.py_buffer(np.concatenate(
                 [[0], np.cumsum(words.sizes)]).astype(np.int64)), pa.py_buffer(words.letters))
-            pairs = passes(_keys(words, languages, 2))
+            pairs = _passes(short.value, _keys(words, languages, 2))
             for size in range(1, LONGEST + 1):
-                at = _phrases(words, last, size)
-                if size == 1:
-                    at = at[passes(_keys(words, languages, 1)[at])]
-                for i in range(size - 1):
-                    at = at[pairs[at + i]]
+                at, keys = _of_pairs(words, last, size, pairs), _keys(words, languages, size)
+                if size != 2:
+                    at = at[_passes((short if size == 1 else long).value, keys[at])]
                 if not len(at):
                     continue
-                firsts, sums = _sums(_keys(words, languages, size)[at], weights[at])
+                firsts, sums = _sums(keys[at], weights[at])
                 at = at[firsts]
                 phrases = pc.binary_join_element_wise(*(texts.take(pa.array(at + i)) for i in range(size)), pa.scalar(" ", pa.large_string()))
                 yield pa.RecordBatch.from_arrays(
@@ -166,7 +178,7 @@ def _count_phrases(frequent: Broadcast) -> Callable[[Iterator[pa.RecordBatch]],
 
 def _frequent_filter(counts: DataFrame, min_count: int) -> np.ndarray:
     """A bit for each place that a hash counted ``min_count`` times or more falls on; the size is fixed."""
-    place = F.shiftrightunsigned("key", 64 - _FILTER_BITS) + 1
+    place = F.shiftrightunsigned("key", _HASH_BITS - _FILTER_BITS).cast("bigint") + 1
     slots = counts.groupBy("key").agg(F.sum("times").alias("times")).where(F.col("times") >= min_count).groupBy(
         F.bitmap_bucket_number(place).alias("slot")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
     bits = np.zeros(1 << (_FILTER_BITS - 3), dtype=np.uint8)
@@ -185,10 +197,12 @@ def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT) -> tuple[DataFram
     chunks = written(texts.mapInArrow(_chunks, "lang string, last boolean, words bigint, chunk binary").groupBy(
         "lang", "last", "chunk").agg(F.count("*").alias("times"), F.sum("words").alias("words")).withColumn(
         "language", F.xxhash64("lang")), "text-chunks")
-    bits = _frequent_filter(chunks.drop("words").mapInArrow(_count_hashes, "key bigint, times bigint"), min_count)
-    frequent = docs.sparkSession.sparkContext.broadcast(bits)
-    phrases = chunks.drop("words").mapInArrow(
-        _count_phrases(frequent), "lang string, size int, phrase string, times bigint").groupBy("lang", "size", "phrase").agg(
+    dictionary, share = chunks.drop("words"), docs.sparkSession.sparkContext.broadcast
+    hashes = "key int, times bigint"
+    short = share(_frequent_filter(dictionary.mapInArrow(_count_hashes((1, 2)), hashes), min_count))
+    long = share(_frequent_filter(dictionary.mapInArrow(_count_hashes(tuple(range(3, LONGEST + 1)), short), hashes), min_count))
+    phrases = dictionary.mapInArrow(
+        _count_phrases(short, long), "lang string, size int, phrase string, times bigint").groupBy("lang", "size", "phrase").agg(
         F.sum("times").alias("times")).where(F.col("times") >= min_count)
     return chunks.groupBy("lang").agg(F.sum("words").alias("words")), written(phrases, "frequent-phrases")
 

@@ -3,6 +3,10 @@
 import random
 import re
 from collections import Counter, defaultdict
+from types import SimpleNamespace
+
+import numpy as np
+import pyarrow as pa
 
 from erario.llm import phrases
 
@@ -56,5 +60,13 @@ def test_collocations_equal_a_plain_count(spark):
         assert found
 
 
+def test_long_phrases_are_counted_by_words_only_if_they_may_be_frequent():
+    chunk = pa.RecordBatch.from_pydict({"lang": ["en"], "last": [True], "chunk": [b"one two three four five"], "times": [40], "language": [7]})
+    every, none = (SimpleNamespace(value=np.full(1 << 23, bits, np.uint8)) for bits in (255, 0))
+    for long, sizes in ((every, {1, 2, 3, 4}), (none, {1, 2})):
+        found = phrases._count_phrases(every, long)(iter([chunk]))
+        assert {size for rows in found for size in rows.column("size").to_pylist()} == sizes
+
+
 def test_no_documents_give_no_collocations(spark):
     assert phrases.find_collocations(spark.createDataFrame([], SCHEMA)).isEmpty()
