@@ -64,7 +64,7 @@ def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             part, first, doc_ids, lengths, packed, blocks = (
                 batch.column(f.name)[row].as_py() for f in _SEGMENT)
             lengths = np.array(lengths, np.int64)
-            table = np.frombuffer(zlib.decompress(packed), "<u4").astype(np.uint64)
+            table = np.frombuffer(zlib.decompress(packed), "<u4")
             ids = memoryview(decode_blocks(blocks, int(lengths.sum()), table)).cast("B")
             stops = np.cumsum(lengths)
             starts = stops - lengths

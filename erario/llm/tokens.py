@@ -15,6 +15,7 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 _CACHED_PIECES = 700_000
 _WORDS_AT_ONCE = 10_000
 _SPACE = "\u0120"  # how byte-level vocabularies write a space
+_OTHER_SPACES = [c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n"]
 _LETTER, _MARK = np.zeros(256, dtype=bool), np.zeros(256, dtype=bool)
 _LETTER[[*range(65, 91), *range(97, 123)]] = True
 _MARK[[ord(c) for c in ".,;:!?%&$#*-"]] = True
@@ -64,8 +65,8 @@ class TokenEncoder:
     @staticmethod
     def _is_plain(text: bytes) -> bool:
         """True if all white space is a single space or line feed between two words."""
-        words = text.decode()
-        return " ".join(words.split()) == words.replace("\n", " ")
+        words = text.decode().replace("\n", " ")
+        return not (words[:1] == " " or words[-1:] == " " or "  " in words or any(space in words for space in _OTHER_SPACES))
 
     def _pieces(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         data = np.frombuffer(b"".join(texts), dtype=np.uint8)
@@ -77,14 +78,14 @@ class TokenEncoder:
         which, hashes = pd.factorize(hash_runs(data, sizes))
         place = np.empty(len(hashes), dtype=np.int64)
         place[which] = np.arange(len(which))  # any place where the piece stands
-        found = [self._known.get(h) for h in hashes.tolist()]
+        found = list(map(self._known.get, hashes.tolist()))
         if len(self._known) > _CACHED_PIECES:
             self._known.clear()
         new = [i for i, known in enumerate(found) if known is None]
         spans = [(starts[at], starts[at] + sizes[at]) for at in place[new]]
         for i, ids in zip(new, self._encode([data[a:b].tobytes() for a, b in spans])):
             found[i] = self._known[int(hashes[i])] = ids
-        lengths = np.array([len(one) for one in found]) // 4
+        lengths = np.fromiter(map(len, found), np.int64, len(found)) // 4
         offsets = (np.cumsum(lengths) - lengths)[which]
         lengths = lengths[which]
         ends = np.cumsum(lengths)
@@ -96,19 +97,22 @@ class TokenEncoder:
     def _encode(self, pieces: list[bytes]) -> list[bytes]:
         """The ids of each piece. Plain words go to the tokenizer together, since their first ids tell them apart."""
         texts = [piece.decode() for piece in pieces]
-        found = [b"" if text[0] == " " and text[1:].isalpha() else self._ids(text).tobytes() for text in texts]
-        words = [i for i, ids in enumerate(found) if not ids]
+        found = [b""] * len(texts)
+        plain = [text[0] == " " and text[1:].isalpha() for text in texts]
+        words, others = ([i for i, is_word in enumerate(plain) if is_word == wanted] for wanted in (True, False))
+        for i, ids in zip(others, self._ids([texts[i] for i in others])):
+            found[i] = ids.tobytes()
         for start in range(0, len(words), _WORDS_AT_ONCE):
             some = words[start:start + _WORDS_AT_ONCE]
-            ids = self._ids("".join(texts[i] for i in some))
+            ids, = self._ids(["".join(texts[i] for i in some)])
             firsts = np.flatnonzero(self._opens_word[ids])
             packed, edges = ids.tobytes(), [*(4 * firsts).tolist(), 4 * len(ids)]
             for i, a, b in zip(some, edges[:-1], edges[1:], strict=True):
                 found[i] = packed[a:b]
         return found
 
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(found.ids, dtype="<u4") for found in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
 @functools.lru_cache(maxsize=1)

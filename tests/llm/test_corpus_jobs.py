@@ -120,6 +120,14 @@ def test_cached_encoder_equals_the_tokenizer():
         assert part.tolist() == plain.encode(text, add_special_tokens=False).ids + [2]
 
 
+def test_new_pieces_go_to_the_tokenizer_together(monkeypatch):
+    encoder, calls = tokens.TokenEncoder(tokens.tokenizer_json()), []
+    find = encoder._ids
+    monkeypatch.setattr(encoder, "_ids", lambda texts: calls.append(texts) or find(texts))
+    encoder.encode([" ".join(f"x{i} word" for i in range(500)).encode()], 2)
+    assert len(calls) <= 2
+
+
 @pytest.mark.parametrize("ids", [[7], [0] * 3000, list(range(2500)), [1, 2, 3] * 1000 + [65535]])
 def test_id_coder_round_trip_and_damage(ids):
     ids = np.array(ids, np.uint32)
